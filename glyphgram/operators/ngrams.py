@@ -69,7 +69,8 @@ def line_pieces(
     """Each non-empty line's piece of its file text and the head that follows.
 
     ``lines`` has (file_path, line_no, blk, text) with cleaned text.  Returns
-    (file_path, line_no, blk, piece, head); ``head`` holds up to ``end - 1``
+    (file_path, line_no, blk, piece, file_start, head): ``file_start`` marks
+    the piece that opens its file, and ``head`` holds up to ``end - 1``
     characters of the file text after the piece.  With ``with_offsets`` it
     also returns ``offset``, the piece's 0-based start in the file text.
     """
@@ -97,6 +98,9 @@ def line_pieces(
             "line_no",
             "blk",
             F.when(merges, F.expr("substring(text, 2)")).otherwise(F.col("text")).alias("piece"),
+            (
+                F.lag(F.col("line_no")).over(in_block).isNull() & F.col("prev_blk_last").isNull()
+            ).alias("file_start"),
         )
         .where(F.length("piece") > 0)
     )
@@ -174,7 +178,10 @@ def corpus_pieces(
 def document_pieces(documents: DataFrame, profile: str | Cleaner = TWO_CLASS) -> DataFrame:
     """Each document cleaned as one text: (doc_id, piece, head='')."""
     return documents.select(
-        "doc_id", clean_document(F.col("text"), profile).alias("piece"), F.lit("").alias("head")
+        "doc_id",
+        clean_document(F.col("text"), profile).alias("piece"),
+        F.lit(True).alias("file_start"),
+        F.lit("").alias("head"),
     ).where(F.col("piece").isNotNull())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -20,11 +22,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is taken from ``spark.checkpoint.dir`` or the context's checkpoint
     directory.  Stage tables written by the jobs live below it, so that they
-    survive the loss of any executor.
+    survive the loss of any executor.  Only a local-mode session without one
+    gets a fresh scratch folder, since there the driver's disk is shared by
+    every task.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="glyphgram-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "

@@ -111,8 +111,9 @@ class StageStore:
     partial output.  Reruns after a stop therefore redo only missing stages.
     """
 
-    def __init__(self, spark: SparkSession, root: str, params: dict):
+    def __init__(self, spark: SparkSession, root: str, params: dict, reuse: bool = True):
         self.spark = spark
+        self.reuse = reuse
         self.root = root.rstrip("/")
         self.params = json.dumps(params, sort_keys=True)
         self.built: list[str] = []
@@ -124,6 +125,8 @@ class StageStore:
         return f"{self.root}/_complete/{name}"
 
     def is_complete(self, name: str) -> bool:
+        if not self.reuse and name not in self.built:
+            return False
         marker = self.marker_path(name)
         if not path_exists(self.spark, marker):
             return False
