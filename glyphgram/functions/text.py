@@ -17,6 +17,12 @@ def ngram_slices(text: Column, n: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1))
 
 
+def longest_slices(text: Column, n: int) -> Column:
+    """Array with, at each position of ``text``, the run of up to ``n``
+    characters starting there (shorter only near the end)."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{n}}}))"), F.lit(1))
+
+
 def order_of(ngram: Column) -> Column:
     """The order of an n-gram is its length in characters."""
     return F.length(ngram).cast("int")

@@ -25,7 +25,13 @@ from glyphgram.functions.cleaning import (
     cleaner_for,
     markers_for,
 )
-from glyphgram.functions.text import first_char, last_char, ngram_slices, order_of
+from glyphgram.functions.text import (
+    first_char,
+    last_char,
+    longest_slices,
+    ngram_slices,
+    order_of,
+)
 from glyphgram.session import enable_gbk
 from glyphgram.sources.corpus import decode_gbk
 
@@ -38,6 +44,19 @@ def with_block(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Data
     return lines.withColumn("blk", F.floor(F.col("line_no") / F.lit(block_lines)).cast("long"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input arrives
+    in fewer partitions than that (one large file with one row group, say).
+
+    Inputs already split finer are left alone, so no shuffle is added where
+    the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cleaned_lines(
     corpus_lines: DataFrame,
     profile: str | Cleaner = TWO_CLASS,
@@ -45,18 +64,24 @@ def cleaned_lines(
 ) -> DataFrame:
     """(file_path, line_no, blk, text): distinct lines, GBK-decoded and cleaned.
 
-    The lines are hash-partitioned once by (file_path, blk); deduplication,
-    and every later window over a block, reuse that partitioning, so the
-    corpus is shuffled exactly once on its way to the n-grams.
+    Lines are decoded and cleaned where they are read, then hash-partitioned
+    once by (file_path, blk).  Deduplication and every later window over a
+    block reuse that partitioning, and the branches that summarise blocks
+    read the same shuffle output, so the corpus is cleaned once and shuffled
+    once on its way to the n-grams.
     """
     enable_gbk(corpus_lines.sparkSession)
     clean = cleaner_for(profile)
     return (
-        with_block(corpus_lines.select("file_path", "line_no", "raw"), block_lines)
+        with_block(spread(corpus_lines.select("file_path", "line_no", "raw")), block_lines)
+        # The same filters the block joins infer, so every branch of the
+        # plan is identical up to the shuffle and Spark reuses its output.
+        .where(
+            F.col("raw").isNotNull() & F.col("file_path").isNotNull() & F.col("line_no").isNotNull()
+        )
+        .select("file_path", "line_no", "blk", clean(decode_gbk(F.col("raw"))).alias("text"))
         .repartition("file_path", "blk")
         .dropDuplicates(["file_path", "blk", "line_no"])
-        .where(F.col("raw").isNotNull())
-        .select("file_path", "line_no", "blk", clean(decode_gbk(F.col("raw"))).alias("text"))
     )
 
 
@@ -177,12 +202,17 @@ def corpus_pieces(
 
 def document_pieces(documents: DataFrame, profile: str | Cleaner = TWO_CLASS) -> DataFrame:
     """Each document cleaned as one text: (doc_id, piece, head='')."""
-    return documents.select(
-        "doc_id",
-        clean_document(F.col("text"), profile).alias("piece"),
-        F.lit(True).alias("file_start"),
-        F.lit("").alias("head"),
-    ).where(F.col("piece").isNotNull())
+    # Filter on the input: a filter on the cleaned column would be pushed
+    # below the projection and run the whole regex chain twice.
+    return (
+        spread(documents.where(F.col("text").isNotNull()))
+        .select(
+            "doc_id",
+            clean_document(F.col("text"), profile).alias("piece"),
+            F.lit(True).alias("file_start"),
+            F.lit("").alias("head"),
+        )
+    )
 
 
 def _extended(n: int):
@@ -198,12 +228,31 @@ def ngram_stream(pieces: DataFrame, start: int, end: int, *keep: str) -> DataFra
 
 
 def count_ngrams(pieces: DataFrame, start: int = 1, end: int = 3, *by: str) -> DataFrame:
-    """(by..., n, ngram, cnt): occurrences of each n-gram, partially summed
-    within each task before the shuffle by key."""
+    """(by..., n, ngram, cnt): occurrences of each n-gram of orders start..end.
+
+    Each position contributes the longest n-gram (up to ``end``) starting
+    there; those are counted first, with partial sums in every task, and the
+    counts are then rolled up to their prefixes of orders start..end.  One
+    regex pass and one hashed string per position replace one per order.
+    """
+    text = F.concat(F.col("piece"), F.col("head"))
+    slices = F.slice(longest_slices(text, end), F.lit(1), F.length("piece"))
+    per_slice = (
+        pieces.select(*by, F.explode(slices).alias("slice"))
+        .groupBy(*by, "slice")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    prefixes = F.array(
+        *[
+            F.when(F.length("slice") >= n, F.substring("slice", 1, n))
+            for n in range(start, end + 1)
+        ]
+    )
     return (
-        ngram_stream(pieces, start, end, *by)
+        per_slice.select(*by, "cnt", F.explode(prefixes).alias("ngram"))
+        .where(F.col("ngram").isNotNull())
         .groupBy(*by, "ngram")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.sum("cnt").cast("long").alias("cnt"))
         .select(*by, order_of(F.col("ngram")).alias("n"), "ngram", "cnt")
     )
 
