@@ -266,3 +266,16 @@ def documents_ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_from_counts(documents_ngram_counts(spark, tables_dir), 1, 3, 3)
+
+
+def documents_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, n_scored, n_oov, log10_sum, perplexity) of every document of
+    the shared documents table under the orders 1-3 model trained on all of
+    them.  Documents far above the typical perplexity are junk, foreign or
+    machine text worth a look before training on them."""
+    from glyphgram.operators.scoring import score_events, scoring_events
+
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    pieces = document_pieces(docs, TWO_CLASS)
+    model = model_from_counts(count_ngrams(pieces, 1, 3), 1, 3, 3)
+    return score_events(scoring_events(pieces, 3, "doc_id"), model, 3, "doc_id")

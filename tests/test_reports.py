@@ -207,3 +207,20 @@ def test_resume_rebuilds_only_missing_stages(spark, data_root, scratch_dir):
     # Other parameters do not reuse the stored stages.
     other = st.StageStore(spark, f"{scratch_dir}/resumed", {**params, "min_count": 5})
     assert not other.is_complete("counts")
+
+
+def test_documents_perplexity_scores_every_position(spark, data_root):
+    import pyarrow.parquet as pq
+
+    tables_dir = str(data_root / "sf0.001")
+    from glyphgram.plans import reports as rp
+
+    rows = rp.documents_perplexity(spark, tables_dir).collect()
+    lengths = {
+        r["doc_id"]: r["n"] for r in rp.document_pieces(
+            spark.read.parquet(f"{tables_dir}/documents.parquet"), "two_class"
+        ).selectExpr("doc_id", "length(piece) AS n").collect()
+    }
+    assert {r["doc_id"] for r in rows} == {d for d, n in lengths.items() if n > 0}
+    for r in rows:
+        assert r["n_scored"] + r["n_oov"] == lengths[r["doc_id"]]
