@@ -222,9 +222,31 @@ def _extended(n: int):
 
 
 def ngram_stream(pieces: DataFrame, start: int, end: int, *keep: str) -> DataFrame:
-    """One row per n-gram occurrence starting in a piece, orders start..end."""
-    arrays = [ngram_slices(_extended(n), n) for n in range(start, end + 1)]
-    return pieces.select(*keep, F.explode(F.concat(*arrays)).alias("ngram"))
+    """One row per n-gram occurrence starting in a piece, orders start..end.
+
+    One regex pass cuts the longest run (up to ``end``) at each position;
+    its prefixes of orders start..end are the occurrences starting there.
+    """
+    text = F.concat(F.col("piece"), F.col("head"))
+    slices = F.slice(longest_slices(text, end), F.lit(1), F.length("piece"))
+    if start == end:
+        grams = F.filter(slices, lambda x: F.length(x) == end)
+    else:
+        grams = F.flatten(
+            F.transform(
+                slices,
+                lambda x: F.filter(
+                    F.array(
+                        *[
+                            F.when(F.length(x) >= n, F.substring(x, 1, n))
+                            for n in range(start, end + 1)
+                        ]
+                    ),
+                    lambda g: g.isNotNull(),
+                ),
+            )
+        )
+    return pieces.select(*keep, F.explode(grams).alias("ngram"))
 
 
 def count_ngrams(pieces: DataFrame, start: int = 1, end: int = 3, *by: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +22,51 @@ def approx_distinct_per_order(occurrences: DataFrame, rsd: float = 0.01) -> Data
 
 def _misra_gries(support: float):
     """Per-task frequent-items summary: keeps every n-gram whose local count
-    is at least ``support`` times the task's occurrences of its order."""
+    is at least ``support`` times the task's occurrences of its order.
+
+    Batches are counted and merged with Arrow's hash aggregation, so no
+    Python object is made per occurrence; each order keeps at most
+    ceil(1/support) + 1 counters between batches.
+    """
     k = int(math.ceil(1.0 / support)) + 1
 
+    # Helpers live inside the closure so the task function pickles by value
+    # and needs nothing but pyarrow on the workers.
+    def _named(table: pa.Table, aggregate: str) -> pa.Table:
+        names = ["c" if c == aggregate else c for c in table.column_names]
+        return table.rename_columns(names).select(["n", "ngram", "c"])
+
+    def prune(state: pa.Table) -> pa.Table:
+        parts = []
+        for n in pc.unique(state["n"]).to_pylist():
+            part = state.filter(pc.equal(state["n"], n))
+            if part.num_rows > k:
+                # Mergeable summary: subtract the (k+1)-th largest count and
+                # keep what stays positive.
+                top = pc.select_k_unstable(part, k + 1, [("c", "descending")])
+                cut = pc.min(part.take(top)["c"]).as_py()
+                part = part.filter(pc.greater(part["c"], cut))
+                part = part.set_column(2, "c", pc.subtract(part["c"], cut))
+            parts.append(part)
+        return pa.concat_tables(parts) if parts else state
+
     def summarize(batches):
-        counters: dict[int, pd.Series] = {}
-        totals: dict[int, int] = {}
-        for pdf in batches:
-            if pdf.empty:
+        state = None
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            for n, grams in pdf.groupby("n")["ngram"]:
-                totals[n] = totals.get(n, 0) + len(grams)
-                merged = grams.value_counts()
-                if n in counters:
-                    merged = merged.add(counters[n], fill_value=0)
-                if len(merged) > k:
-                    # Mergeable summary: subtract the (k+1)-th largest count
-                    # and keep what stays positive.
-                    cut = merged.nlargest(k + 1).iloc[-1]
-                    merged = merged[merged > cut] - cut
-                counters[n] = merged
-        for n, series in counters.items():
-            if len(series):
-                yield pd.DataFrame({"n": n, "ngram": series.index.astype(str)})
+            counted = _named(
+                pa.Table.from_batches([batch]).group_by(["n", "ngram"]).aggregate([("ngram", "count")]),
+                "ngram_count",
+            )
+            if state is not None:
+                counted = _named(
+                    pa.concat_tables([state, counted]).group_by(["n", "ngram"]).aggregate([("c", "sum")]),
+                    "c_sum",
+                )
+            state = prune(counted)
+        if state is not None and state.num_rows:
+            yield from state.select(["n", "ngram"]).to_batches()
 
     return summarize
 
@@ -59,7 +82,7 @@ def heavy_hitters(occurrences: DataFrame, support: float = 0.001) -> DataFrame:
     candidates, so reported counts are exact.
     """
     occ = occurrences.select(order_of(F.col("ngram")).alias("n"), "ngram")
-    candidates = occ.mapInPandas(_misra_gries(support), "n int, ngram string").distinct()
+    candidates = occ.mapInArrow(_misra_gries(support), "n int, ngram string").distinct()
     totals = occ.groupBy("n").agg(F.count(F.lit(1)).alias("total"))
     exact = (
         occ.join(candidates, ["n", "ngram"], "left_semi")
