@@ -23,6 +23,7 @@ from glyphgram.plans.corpus_jobs import (
 from glyphgram.plans.training import model_from_counts, train_model
 from glyphgram.session import enable_gbk
 from glyphgram.sources import corpus as corpus_io
+from glyphgram.sources import stage_tables as st
 
 # Buckets per order for the first round of the top-k: each keeps its own
 # top k, so no order's n-grams ever meet in one task.
@@ -264,8 +265,16 @@ def documents_ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_ngrams(document_pieces(docs, TWO_CLASS), 1, 3)
 
 
+def _stored_document_counts(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Document counts stored once, so the smoothing branches read the
+    stored table instead of recounting the documents."""
+    path = f"{output_dir(spark, job)}/counts"
+    st.write_table(documents_ngram_counts(spark, tables_dir), path, st.COUNTS)
+    return st.read_table(spark, st.COUNTS, path)
+
+
 def documents_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_from_counts(documents_ngram_counts(spark, tables_dir), 1, 3, 3)
+    return model_from_counts(_stored_document_counts(spark, tables_dir, "documents_model"), 1, 3, 3)
 
 
 def documents_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,5 +286,6 @@ def documents_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     pieces = document_pieces(docs, TWO_CLASS)
-    model = model_from_counts(count_ngrams(pieces, 1, 3), 1, 3, 3)
+    counts = _stored_document_counts(spark, tables_dir, "documents_perplexity")
+    model = model_from_counts(counts, 1, 3, 3)
     return score_events(scoring_events(pieces, 3, "doc_id"), model, 3, "doc_id")

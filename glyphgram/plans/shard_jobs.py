@@ -45,8 +45,18 @@ def count_of_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, coc, "count_of_counts_job", st.COC)
 
 
+def stored_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged counts, stored and read back.
+
+    Smoothing reads the counts in several branches (the context sums, the
+    histogram, the discount map); reading a stored table there keeps the
+    shard rows from being merged once per branch.
+    """
+    return merge_job(spark, tables_dir)
+
+
 def _probs(spark: SparkSession, tables_dir: str, clamp: bool = False) -> DataFrame:
-    return sm.smoothed_probs(merged(spark, tables_dir), None, MIN_COUNT, clamp)
+    return sm.smoothed_probs(stored_merged(spark, tables_dir), None, MIN_COUNT, clamp)
 
 
 def probabilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +142,7 @@ def conditional_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def good_turing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.good_turing_counts(merged(spark, tables_dir))
+    return sm.good_turing_counts(stored_merged(spark, tables_dir))
 
 
 def katz_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +155,7 @@ def smoothed_probs_clamped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def histogram_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(n, r) for r in 1..12 missing from the order's histogram."""
-    coc = sm.count_of_counts(merged(spark, tables_dir))
+    coc = sm.count_of_counts(stored_merged(spark, tables_dir))
     orders = coc.select("n").distinct()
     buckets = orders.select(
         "n", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(12).cast("long"))).alias("r")
