@@ -57,6 +57,31 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def join_per_file(
+    lines: DataFrame,
+    per_file: DataFrame,
+    how: str = "inner",
+    block_lines: int = DEFAULT_BLOCK_LINES,
+) -> DataFrame:
+    """Join line rows with a table keyed by ``file_path`` without shuffling
+    the lines by file.
+
+    The per-file table is first joined to the distinct (file, block) keys of
+    the lines, a table far smaller than the lines; the lines then join that
+    on (file_path, blk), a key that splits a huge file over many tasks.
+    ``how`` is one of inner, left, left_semi or left_anti.
+    """
+    keyed = lines if "blk" in lines.columns else with_block(lines, block_lines)
+    blocks = keyed.select("file_path", "blk").distinct()
+    if how in ("left_semi", "left_anti"):
+        kept = blocks.join(per_file.select("file_path"), "file_path", how)
+        out = keyed.join(kept, ["file_path", "blk"], "left_semi")
+    else:
+        per_block = blocks.join(per_file, "file_path", "left" if how == "left" else "inner")
+        out = keyed.join(per_block, ["file_path", "blk"])
+    return out if "blk" in lines.columns else out.drop("blk")
+
+
 def cleaned_lines(
     corpus_lines: DataFrame,
     profile: str | Cleaner = TWO_CLASS,

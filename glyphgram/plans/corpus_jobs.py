@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from glyphgram.functions.cleaning import THREE_CLASS, TWO_CLASS, clean_three_class, clean_two_class
 from glyphgram.operators.counts import unified_key
 from glyphgram.operators.ngrams import (
+    join_per_file,
     cleaned_lines,
     corpus_pieces,
     count_ngrams,
@@ -129,16 +130,11 @@ def file_corpus_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_blocks(pieces: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach each file's corpus label to its pieces, 'unknown' if none.
 
-    The label is looked up once per (file, block), a table far smaller than
-    the lines, then joined back on the pieces' own partitioning key, so the
-    corpus is not reshuffled by file (which would put a huge file in one
-    task).
+    Labels reach the pieces through their (file, block) keys, so the corpus
+    is not reshuffled by file (which would put a huge file in one task).
     """
-    blocks = pieces.select("file_path", "blk").distinct()
-    labelled = blocks.join(labels, "file_path", "left").select(
-        "file_path", "blk", F.coalesce(F.col("corpus"), F.lit("unknown")).alias("corpus")
-    )
-    return pieces.join(labelled, ["file_path", "blk"])
+    labelled = join_per_file(pieces, labels, "left")
+    return labelled.withColumn("corpus", F.coalesce(F.col("corpus"), F.lit("unknown")))
 
 
 def counts_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glyphgram.functions.cleaning import TWO_CLASS
 from glyphgram.functions.text import context_of
 from glyphgram.operators.ngrams import (
+    join_per_file,
     corpus_pieces,
     count_ngrams,
     document_pieces,
@@ -93,13 +94,15 @@ def orphan_and_empty_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_lines_report(spark: SparkSession, tables_dir: str, threshold_hours: int = 24) -> DataFrame:
+    """Files with lines that arrived more than ``threshold_hours`` after the
+    file was written: late lines, all lines and the longest delay."""
     manifest = table(spark, tables_dir, "corpus_files").select("file_path", "written_at")
     lines = corpus_io.dedupe_lines(
-        lines_of(spark, tables_dir).select("line_id", "file_path", "ingested_at")
+        lines_of(spark, tables_dir).select("line_id", "file_path", "line_no", "ingested_at")
     )
     delay = F.unix_micros("ingested_at") - F.unix_micros("written_at")
     late = delay > F.lit(threshold_hours * 3600 * 1_000_000)
-    per_file = lines.join(manifest, "file_path").groupBy("file_path").agg(
+    per_file = join_per_file(lines, manifest).groupBy("file_path").agg(
         F.count(F.when(late, F.lit(1))).alias("n_late"),
         F.count(F.lit(1)).alias("n_lines"),
         F.max(F.floor(delay / F.lit(1_000_000))).cast("long").alias("max_delay_seconds"),
