@@ -361,3 +361,27 @@ def file_lengths(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("file_path").agg(
         F.sum(F.length("piece")).cast("long").alias("n_chars")
     )
+
+
+def extract_ngrams(
+    documents: DataFrame, start: int = 1, end: int = 3, profile: str | Cleaner = TWO_CLASS
+) -> DataFrame:
+    """(doc_id, n, ngram): every n-gram occurrence of each cleaned document."""
+    return ngram_stream(document_pieces(documents, profile), start, end, "doc_id").select(
+        "doc_id", order_of(F.col("ngram")).alias("n"), "ngram"
+    )
+
+
+def extract_ngrams_across_lines(
+    corpus_lines: DataFrame,
+    start: int = 1,
+    end: int = 3,
+    profile: str | Cleaner = TWO_CLASS,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+) -> DataFrame:
+    """(file_path, n, ngram): every occurrence in the stitched files of a raw
+    corpus line table, without ever holding a file in one row."""
+    pieces = corpus_pieces(corpus_lines, end, profile, block_lines)
+    return ngram_stream(pieces, start, end, "file_path").select(
+        "file_path", order_of(F.col("ngram")).alias("n"), "ngram"
+    )
