@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphgram.session import shared_dir
@@ -16,6 +18,12 @@ def source_of(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Where a job stores its tables: below the cluster's shared folder."""
-    return f"{shared_dir(spark)}/glyphgram/{job}"
+def output_dir(spark: SparkSession, job: str, stable: bool = False) -> str:
+    """Where a job stores its tables: below the cluster's shared folder.
+
+    Each call gets its own run folder, so a result that is still a lazy read
+    of stored tables is never overwritten by a later run; ``stable`` gives
+    the fixed folder that resumable runs come back to.
+    """
+    base = f"{shared_dir(spark)}/glyphgram/{job}"
+    return base if stable else f"{base}/run-{uuid.uuid4().hex[:12]}"

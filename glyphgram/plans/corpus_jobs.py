@@ -167,7 +167,7 @@ def resume_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_model(
         spark,
         lines_of(spark, tables_dir),
-        output_dir(spark, "resume_training"),
+        output_dir(spark, "resume_training", stable=True),
         1,
         3,
         3,
