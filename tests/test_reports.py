@@ -224,3 +224,22 @@ def test_documents_perplexity_scores_every_position(spark, data_root):
     assert {r["doc_id"] for r in rows} == {d for d, n in lengths.items() if n > 0}
     for r in rows:
         assert r["n_scored"] + r["n_oov"] == lengths[r["doc_id"]]
+
+
+def test_perplexity_by_corpus_pools_file_scores(spark, data_root):
+    tables_dir = str(data_root / "sf0.001")
+    files = _manifest(tables_dir)
+    per_file = evaluation.file_perplexity(spark, tables_dir).collect()
+    pooled = defaultdict(lambda: [0, 0, 0, 0.0])
+    for r in per_file:
+        p = pooled[_label(files, r["file_path"])]
+        p[0] += 1
+        p[1] += r["n_scored"]
+        p[2] += r["n_oov"]
+        p[3] += r["log10_sum"]
+    got = {r["corpus"]: r for r in evaluation.perplexity_by_corpus(spark, tables_dir).collect()}
+    assert got.keys() == pooled.keys()
+    for c, (nf, s, o, total) in pooled.items():
+        g = got[c]
+        assert (g["n_files"], g["n_scored"], g["n_oov"]) == (nf, s, o)
+        assert g["log10_sum"] == pytest.approx(total, rel=1e-9, abs=1e-9)
