@@ -20,6 +20,7 @@ from glyphgram.sources import text_export as tx
 from glyphgram.sources.corpus import read_corpus_files
 from glyphgram.sources.sequence_files import import_sequence_table
 
+# Made-up lines, one per cleaning rule.
 CLEANING = [
     ("我们/r 喜欢/v 北京/ns 。/w", "我们喜欢北京▲", "我们喜欢北京▲"),
     ("价格3.14元，共1,234,567件", "价格■元▲共■▲■件", "价格■元▲共■▲■件"),
@@ -59,6 +60,8 @@ def test_long_marker_run_does_not_overflow(spark):
     assert df.select(clean_two_class(F.col("t"))).first()[0] == "x▲y"
 
 
+# Counts and histogram made up for the test, to reach every branch of the
+# discount formulas; they come from no corpus.
 F4_COUNTS = {
     "a": 20, "b": 16, "c": 12, "d": 2, "aa": 3, "ab": 10, "ac": 5, "ad": 2,
     "ba": 8, "bc": 8, "ca": 7, "cb": 2, "cd": 3,
@@ -164,6 +167,7 @@ def test_f3_merge_unify_histogram(spark):
 
 def test_f6_corpus_files(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/corpus/sub")
+    # Made-up file: the last line holds a deliberately cut GBK character.
     with open(f"{scratch_dir}/corpus/sub/a.txt", "wb") as fh:
         fh.write("我们/r 北京\r\n中文\r".encode("gbk") + bytes([0x61, 0x81, 0x0A]))
     lines = read_corpus_files(spark, f"{scratch_dir}/corpus")
