@@ -4,7 +4,8 @@ A file's text is its cleaned lines joined in line order with no separator,
 after which equal markers that meet at a join merge into one.  N-grams run
 across line joins but never across files.
 
-No file is ever held in one row or one task.  Lines are grouped in blocks of
+Counting and extraction never hold a file in one row or one task (only
+:func:`stitched_texts`, whose output is whole files, does).  Lines are grouped in blocks of
 ``block_lines`` consecutive line numbers, and each block is processed on its
 own: a line's share of the file text ("piece") only depends on the last
 character of the line before it, and the n-grams starting in a piece only
