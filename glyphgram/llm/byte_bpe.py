@@ -15,6 +15,7 @@ import base64
 import functools
 import heapq
 import os
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphgram.llm.storage import map_batches
-from glyphgram.llm.word_cache import SpacedTextEncoder
+from glyphgram.llm.tokenizer_files import SPACED_WORDS
+from glyphgram.llm.word_cache import SpacedTextEncoder, WordIds
 from glyphgram.plans.common import table
 
-#: How the vocabulary's texts are split before merging.
-SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-
 _MASK = (1 << 64) - 1
 
 
@@ -132,19 +129,18 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.whole = PerfectHash(self.ranks)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.pattern = regex.compile(SPACED_WORDS)
+        self.pretokens = WordIds(self.encode_pretoken)
         self.encode = SpacedTextEncoder(self.encode_pieces)
 
     def encode_pieces(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pattern.findall(text):
-            word = piece.encode()
-            rank = self.whole.get(word)
-            if rank is None:
-                ids += merge_bytes(word, self.ranks)
-            else:
-                ids.append(rank)
-        return np.array(ids, dtype="<u4").tobytes()
+        return b"".join(map(self.pretokens.__getitem__, self.pattern.findall(text)))
+
+    def encode_pretoken(self, piece: str) -> bytes:
+        word = piece.encode()
+        rank = self.whole.get(word)
+        ids = merge_bytes(word, self.ranks) if rank is None else [rank]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))

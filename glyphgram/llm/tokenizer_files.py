@@ -7,13 +7,21 @@ need no access to the folder it lies in.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import struct
+from collections.abc import Callable
 from pathlib import Path
 
-import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-from glyphgram.llm.word_cache import BareWordEncoder, SpacedTextEncoder
+from glyphgram.llm.word_cache import BareWordEncoder, SpacedTextEncoder, WordIds
+
+#: How byte-level BPE vocabularies split texts: words keep one leading space.
+SPACED_WORDS = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,13 +29,46 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def _encode_with(tokenizer_json: str):
+#: From here on, letter tables of different Unicode versions may disagree, so the
+#: tokenizer splits such texts itself.
+FIRST_UNSURE = "\u0250"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level BPE vocabularies write for each byte.
+
+    Printable bytes stand for themselves, the others for the letters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return {byte: chr(256 + k) for k, byte in enumerate(others)}
+
+
+def _encode_with(tokenizer_json: str, split_pattern: str) -> Callable[[str], bytes]:
+    """Encode a short text; each distinct pre-token goes through the BPE model once."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    model, normalizer = tokenizer.model, tokenizer.normalizer
+    letters = byte_letters()
+    split = regex.compile(split_pattern).findall
+
+    def pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_pretoken(word: str) -> bytes:
+        spelled = word.encode().decode("latin-1").translate(letters)
+        return pack([token.id for token in model.tokenize(spelled)])
+
+    pretokens = WordIds(encode_pretoken)
 
     def encode(text: str) -> bytes:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        if not text:
+            return b""
+        if max(text) >= FIRST_UNSURE:
+            return pack(tokenizer.encode(text, add_special_tokens=False).ids)
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return b"".join(map(pretokens.__getitem__, split(text)))
 
     return encode
 
@@ -35,10 +76,11 @@ def _encode_with(tokenizer_json: str):
 @functools.lru_cache(maxsize=1)
 def spaced_encoder(tokenizer_json: str) -> SpacedTextEncoder:
     """For byte-level BPE whose words carry their leading space."""
-    return SpacedTextEncoder(_encode_with(tokenizer_json))
+    return SpacedTextEncoder(_encode_with(tokenizer_json, SPACED_WORDS))
 
 
 @functools.lru_cache(maxsize=1)
 def bare_encoder(tokenizer_json: str) -> BareWordEncoder:
     """For BPE with word ends, which drops whitespace."""
-    return BareWordEncoder(_encode_with(tokenizer_json))
+    first_step = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
+    return BareWordEncoder(_encode_with(tokenizer_json, first_step["pattern"]["Regex"]))

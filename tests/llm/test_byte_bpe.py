@@ -9,14 +9,19 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from glyphgram.llm import byte_bpe
-from glyphgram.llm.tokenizer_files import bare_encoder, spaced_encoder, tokenizer_file
+from glyphgram.llm.tokenizer_files import (
+    SPACED_WORDS,
+    bare_encoder,
+    spaced_encoder,
+    tokenizer_file,
+)
 
 RANKS_FILE = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
 RANKS = {
     base64.b64decode(token): int(rank) for token, rank in map(str.split, RANKS_FILE.splitlines())
 }
 REFERENCE = tiktoken.Encoding(
-    "reference", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
+    "reference", pat_str=SPACED_WORDS, mergeable_ranks=RANKS, special_tokens={}
 )
 #: Made-up texts with runs of whitespace, contractions, marks and long words.
 ODD_TEXTS = [
