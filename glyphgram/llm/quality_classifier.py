@@ -181,6 +181,18 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_good(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``documents`` whose text scores one half or more."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch.column("text").to_pylist()
+        return batch.filter(pa.array([shared.value.score(indicators(t)) >= 0.5 for t in texts], pa.bool_()))
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
+    return map_batches(documents, run, ", ".join(fields))
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document's label is kept out of training: one id in three, by checksum."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 3 == 1

@@ -28,7 +28,7 @@ ODD_TEXTS = [
     None, "", " ", "\n", "\n\n", "\n\n\n", "   ", "a  b", "a   b", " a", "a ", "a \n b", "a\n\nb",
     "a\n \nb", "a\t\nb", "a\t\t\nb", "it's we'll 'S ΟΔΟΣ", "x" * 3000, "né́e   b  c",
     "<|endoftext|> 12345 ½ 漢字　文", "\r\n a\r\n", "👩‍👩‍👧 !!! ...", "İstanbul ﬁ a\x1cb", "ab" * 900,
-]
+]
 words = st.text(alphabet=" \n\t aàbé'st.12!漢ΣS", max_size=40)
 
 

@@ -22,7 +22,7 @@ def plain_result(rows):
     linked = [
         [j for j in range(len(rows)) if j != i and sets[i] and len(sets[i] & sets[j]) * 10 >= 8 * len(sets[i] | sets[j])]
         for i in range(len(rows))
-    ]
+    ]
     component = [row[0] for row in rows]
     for _ in rows:
         component = [min([component[i], *(component[j] for j in linked[i])]) for i in range(len(rows))]
@@ -50,7 +50,7 @@ def test_links_equal_all_pairs_comparison(spark):
     rows = near_copies(1, 60, 12)
     rows += [(len(rows) + k, text) for k, text in enumerate(
         [None, "", " \n ", "one two", "one two", "one  two", "two one", "a b c d e", "long " * 30000]
-    )]
+    )]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("class", F.lit("clash"))
     assert found(jaccard_join.near_duplicates(df)) == plain_result(rows)
     assert jaccard_join.near_duplicates(df.limit(0)).count() == 0

@@ -51,15 +51,15 @@ def test_odd_vectors_link_with_nothing(spark):
         (0, [1.0, 2.0, 3.0]), (1, [2.0, 4.0, 6.0]), (2, None), (3, [0.0, 0.0, 0.0]),
         (4, [1.0, None, 3.0]), (5, [1.0, float("nan"), 3.0]), (6, [float("inf"), 2.0, 3.0]),
         (7, []), (8, [1.0, 2.0]), (1, [1.0, 2.0, 3.0]), (None, [1e-30, 2e-30, 3e-30]),
-    ]
+    ]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     out = sorted(
         ((r["vec_id"] is None, r["vec_id"] or 0, r["n_links"], r["component_id"]) for r in pivot_index.near_vectors(df).collect())
-    )
+    )
     assert out == [
         (False, 0, 3, 0), (False, 1, 3, 0), (False, 1, 3, 0),
         *((False, k, 0, k) for k in range(2, 9)), (True, 0, 3, 0),
-    ]
+    ]
     assert pivot_index.near_vectors(df.limit(0)).count() == 0
 
 

@@ -45,7 +45,7 @@ def test_rules_keep_prose_and_reject_junk(spark):
         (104, "same words again " * 200, "en"),
         (105, "one\n\n \none\ntwo * three\none", None),
         (106, prose(1), "en"), (106, prose(1), "en"),
-    ]
+    ]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn(
         "n_words", F.lit("clash")
     )
