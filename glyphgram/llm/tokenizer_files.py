@@ -56,7 +56,10 @@ def _encode_with(tokenizer_json: str, split_pattern: str) -> Callable[[str], byt
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_pretoken(word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(letters)
+        if word.isascii() and word.isprintable():
+            spelled = word.replace(" ", letters[32])
+        else:
+            spelled = word.encode().decode("latin-1").translate(letters)
         return pack([token.id for token in model.tokenize(spelled)])
 
     pretokens = WordIds(encode_pretoken)
@@ -64,7 +67,7 @@ def _encode_with(tokenizer_json: str, split_pattern: str) -> Callable[[str], byt
     def encode(text: str) -> bytes:
         if not text:
             return b""
-        if max(text) >= FIRST_UNSURE:
+        if not text.isascii() and max(text) >= FIRST_UNSURE:
             return pack(tokenizer.encode(text, add_special_tokens=False).ids)
         if normalizer is not None:
             text = normalizer.normalize_str(text)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 #: at single spaces and line breaks differ from the pre-tokenizer's own cut.
 ADJACENT_SPACES = re.compile(r"[ \n]\s")
 
-MAX_WORDS = 400_000
+MAX_WORDS = 650_000
 MAX_WORD_CHARS = 64
 
 
