@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal integer: optional sign, ASCII digits, nothing else.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+# A decimal integer: optional sign, ASCII digits, nothing else (no line break either).
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 # A number as a double prints: optional sign, digits with an optional point,
 # optional exponent ("0.5", "-6.0", "1.0E-4", "3e5", ".5").
-NUMBER_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def is_integer(text: Column) -> Column:

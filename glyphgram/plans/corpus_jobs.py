@@ -144,8 +144,12 @@ def counts_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counts = count_ngrams(pieces, 1, 3, "corpus")
     out = f"{output_dir(spark, 'counts_by_corpus')}/counts"
-    counts.write.mode("overwrite").option("compression", "zstd").partitionBy("corpus").parquet(out)
-    return spark.read.parquet(out).select("corpus", "n", "ngram", "cnt")
+    # Folder names lose blank and number-like labels, so the label is stored as a column, too.
+    counts.withColumn("shard", F.col("corpus")).write.mode("overwrite").option(
+        "compression", "zstd"
+    ).partitionBy("shard").parquet(out)
+    stored = spark.read.schema(counts.schema).option("recursiveFileLookup", "true").parquet(out)
+    return stored.select("corpus", "n", "ngram", "cnt")
 
 
 def train_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

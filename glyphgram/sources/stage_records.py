@@ -34,6 +34,7 @@ def _keep_coc() -> Column:
     return (
         (F.size(key) == 2)
         & is_integer(F.get(key, 0))
+        & F.get(key, 0).try_cast("int").isNotNull()
         & is_integer(F.get(key, 1))
         & is_integer(F.col("rec_value"))
     )

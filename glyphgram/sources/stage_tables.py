@@ -134,13 +134,22 @@ class StageStore:
         return len(rows) == 1 and rows[0][0] == self.params
 
     def mark_complete(self, name: str) -> None:
-        self.spark.createDataFrame([(self.params,)], "value string").coalesce(1).write.mode(
+        self._mark(name, self.params)
+
+    def mark_incomplete(self, name: str) -> None:
+        """Call before writing over a stage: its old marker no longer holds."""
+        if path_exists(self.spark, self.marker_path(name)):
+            self._mark(name, "incomplete")
+
+    def _mark(self, name: str, state: str) -> None:
+        self.spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(self.marker_path(name))
 
     def stage(self, name: str, kind: str, build) -> DataFrame:
         """Read stage ``name`` if complete, else build, store and mark it."""
         if not self.is_complete(name):
+            self.mark_incomplete(name)
             write_table(build(), self.table_path(name), kind)
             self.mark_complete(name)
             self.built.append(name)
