@@ -6,20 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ngram_slices(text: Column, n: int) -> Column:
-    """Array of every overlapping run of ``n`` characters of ``text``, in order.
-
-    A zero-width look-ahead matches at every position that still has ``n``
-    characters after it, so the i-th element starts at character i.  This is
-    far faster than ``substring`` at every position, which must scan UTF-8
-    from the start of the string each time.
-    """
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1))
-
-
 def longest_slices(text: Column, n: int) -> Column:
     """Array with, at each position of ``text``, the run of up to ``n``
-    characters starting there (shorter only near the end)."""
+    characters starting there (shorter only near the end).
+
+    A zero-width look-ahead matches at every position.  This is far faster
+    than ``substring`` at every position, which must scan UTF-8 from the start
+    of the string each time.
+    """
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{n}}}))"), F.lit(1))
 
 

@@ -30,15 +30,14 @@ from glyphgram.functions.text import (
     first_char,
     last_char,
     longest_slices,
-    ngram_slices,
     order_of,
 )
-from glyphgram.session import enable_gbk
+from glyphgram.session import enable_gbk, input_partitions
 from glyphgram.sources.corpus import decode_gbk
 
 # Line numbers per block.  Blocks bound the window work per task; the
 # per-block summaries (a few characters each) are what crosses blocks.
-DEFAULT_BLOCK_LINES = 1 << 16
+DEFAULT_BLOCK_LINES = 1 << 11
 
 
 def with_block(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -46,16 +45,14 @@ def with_block(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Data
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input arrives
-    in fewer partitions than that (one large file with one row group, say).
+    """Round-robin the rows over as many partitions as the session's
+    ``spark.glyphgram.inputPartitions`` names; unset, they stay as scanned.
 
-    Inputs already split finer are left alone, so no shuffle is added where
-    the scan is already parallel.
+    Set it for inputs that Spark cannot split, such as one large file with a
+    single row group.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    count = input_partitions(df.sparkSession)
+    return df if count is None else df.repartition(count)
 
 
 def join_per_file(
@@ -241,12 +238,6 @@ def document_pieces(documents: DataFrame, profile: str | Cleaner = TWO_CLASS) ->
     )
 
 
-def _extended(n: int):
-    if n == 1:
-        return F.col("piece")
-    return F.concat(F.col("piece"), F.substring("head", 1, n - 1))
-
-
 def ngram_stream(pieces: DataFrame, start: int, end: int, *keep: str) -> DataFrame:
     """One row per n-gram occurrence starting in a piece, orders start..end.
 
@@ -306,25 +297,25 @@ def count_ngrams(pieces: DataFrame, start: int = 1, end: int = 3, *by: str) -> D
 
 
 def ngram_positions(pieces: DataFrame, start: int = 1, end: int = 3) -> DataFrame:
-    """(file_path, pos, n, ngram) for every occurrence; ``pieces`` needs offsets."""
-    parts = []
-    for n in range(start, end + 1):
-        parts.append(
-            pieces.select(
-                "file_path",
-                "offset",
-                F.posexplode(ngram_slices(_extended(n), n)).alias("i", "ngram"),
-            ).select(
-                "file_path",
-                (F.col("offset") + F.col("i")).cast("long").alias("pos"),
-                F.lit(n).cast("int").alias("n"),
-                "ngram",
-            )
+    """(file_path, pos, n, ngram) for every occurrence; ``pieces`` needs offsets.
+
+    As in :func:`ngram_stream`, one regex pass cuts the longest run at each
+    position, and its prefixes are the n-grams that start there.
+    """
+    text = F.concat(F.col("piece"), F.col("head"))
+    slices = F.slice(longest_slices(text, end), F.lit(1), F.length("piece"))
+    runs = pieces.select("file_path", "offset", F.posexplode(slices).alias("i", "run"))
+    orders = F.sequence(F.lit(start), F.least(F.lit(end), F.length("run")))
+    return (
+        runs.where(F.length("run") >= start)
+        .select(
+            "file_path",
+            (F.col("offset") + F.col("i")).cast("long").alias("pos"),
+            "run",
+            F.explode(orders).alias("n"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .select("file_path", "pos", "n", F.left("run", F.col("n")).alias("ngram"))
+    )
 
 
 def stitched_texts(pieces: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,77 +18,27 @@ def approx_distinct_per_order(occurrences: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def _misra_gries(support: float):
-    """Per-task frequent-items summary: keeps every n-gram whose local count
-    is at least ``support`` times the task's occurrences of its order.
-
-    Batches are counted and merged with Arrow's hash aggregation, so no
-    Python object is made per occurrence; each order keeps at most
-    ceil(1/support) + 1 counters between batches.
-    """
-    k = int(math.ceil(1.0 / support)) + 1
-
-    # Helpers live inside the closure so the task function pickles by value
-    # and needs nothing but pyarrow on the workers.
-    def _named(table: pa.Table, aggregate: str) -> pa.Table:
-        names = ["c" if c == aggregate else c for c in table.column_names]
-        return table.rename_columns(names).select(["n", "ngram", "c"])
-
-    def prune(state: pa.Table) -> pa.Table:
-        parts = []
-        for n in pc.unique(state["n"]).to_pylist():
-            part = state.filter(pc.equal(state["n"], n))
-            if part.num_rows > k:
-                # Mergeable summary: subtract the (k+1)-th largest count and
-                # keep what stays positive.
-                top = pc.select_k_unstable(part, k + 1, [("c", "descending")])
-                cut = pc.min(part.take(top)["c"]).as_py()
-                part = part.filter(pc.greater(part["c"], cut))
-                part = part.set_column(2, "c", pc.subtract(part["c"], cut))
-            parts.append(part)
-        return pa.concat_tables(parts) if parts else state
-
-    def summarize(batches):
-        state = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            counted = _named(
-                pa.Table.from_batches([batch]).group_by(["n", "ngram"]).aggregate([("ngram", "count")]),
-                "ngram_count",
-            )
-            if state is not None:
-                counted = _named(
-                    pa.concat_tables([state, counted]).group_by(["n", "ngram"]).aggregate([("c", "sum")]),
-                    "c_sum",
-                )
-            state = prune(counted)
-        if state is not None and state.num_rows:
-            yield from state.select(["n", "ngram"]).to_batches()
-
-    return summarize
-
-
 def heavy_hitters(occurrences: DataFrame, support: float = 0.001) -> DataFrame:
     """(n, ngram, approx_cnt) for n-grams with cnt >= support * (occurrences
     of their order).
 
-    An n-gram that frequent overall is that frequent, relative to the local
-    total, in at least one task, and a Misra-Gries summary of ceil(1/support)
-    + 1 counters per order keeps every such n-gram.  The candidates are then
-    counted exactly in a second pass that only keeps occurrences of
-    candidates, so reported counts are exact.
+    One aggregation totals each order and sketches its frequent n-grams.  The
+    sketch tracks enough items to miss by at most a quarter of ``support``, so
+    every n-gram asked for is among the first ``2 / support``.  These
+    candidates, at most that many per order, are then counted exactly in a
+    second pass.
     """
     occ = occurrences.select(order_of(F.col("ngram")).alias("n"), "ngram")
-    candidates = occ.mapInArrow(_misra_gries(support), "n int, ngram string").distinct()
-    totals = occ.groupBy("n").agg(F.count(F.lit(1)).alias("total"))
-    exact = (
-        occ.join(candidates, ["n", "ngram"], "left_semi")
-        .groupBy("n", "ngram")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    most = math.ceil(2 / support)
+    frequent = occ.groupBy("n").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(ngram, {most}, {5 * most})").alias("items"),
     )
+    candidates = frequent.select("n", "total", F.explode("items.item").alias("ngram"))
     return (
-        exact.join(F.broadcast(totals), "n")
+        occ.join(F.broadcast(candidates), ["n", "ngram"])
+        .groupBy("n", "ngram")
+        .agg(F.count(F.lit(1)).alias("cnt"), F.first("total").alias("total"))
         .where(F.col("cnt") >= F.lit(support) * F.col("total"))
         .select("n", "ngram", F.col("cnt").cast("double").alias("approx_cnt"))
     )

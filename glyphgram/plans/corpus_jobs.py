@@ -21,7 +21,7 @@ from glyphgram.operators.ngrams import (
     stitched_texts,
 )
 from glyphgram.operators.smoothing import count_of_counts
-from glyphgram.plans.common import output_dir, source_of, table
+from glyphgram.plans.common import output_dir, publish, source_of, table
 from glyphgram.plans.training import train_model
 from glyphgram.session import enable_gbk
 from glyphgram.sources import corpus as corpus_io
@@ -97,22 +97,15 @@ def corpus_counts(
     return count_ngrams(corpus_pieces(lines_of(spark, tables_dir), end, profile), start, end)
 
 
-def _stored_counts(spark: SparkSession, counts: DataFrame, job: str) -> DataFrame:
-    out = f"{output_dir(spark, job)}/counts"
-    st.write_table(counts, out, st.COUNTS, compress=True)
-    return st.read_table(spark, st.COUNTS, out)
-
-
 def count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count n-grams of orders 1-3 in the raw corpus and store the table."""
-    return _stored_counts(spark, corpus_counts(spark, tables_dir), "count_job")
+    return publish(corpus_counts(spark, tables_dir), "count_job", st.COUNTS)
 
 
 def count_3class_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count orders 1-3 with the three-class profile and store the table."""
-    return _stored_counts(
-        spark, corpus_counts(spark, tables_dir, profile=THREE_CLASS), "count_3class_job"
-    )
+    counts = corpus_counts(spark, tables_dir, profile=THREE_CLASS)
+    return publish(counts, "count_3class_job", st.COUNTS)
 
 
 def corpus_count_of_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

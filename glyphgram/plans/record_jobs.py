@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from glyphgram.operators import backoff as bo
@@ -17,28 +17,41 @@ def records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "stage_records")
 
 
+def _stored_import(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """Store the typed records of a kind and, beside them, how many were skipped."""
+    out = output_dir(spark, f"import_{kind}")
+    tally = Observation()
+    typed = sr.IMPORTERS[kind](records_of(spark, tables_dir), tally)
+    typed.write.option("compression", "zstd").parquet(f"{out}/records")
+    seen = tally.get
+    spark.createDataFrame(
+        [(kind, seen["n_records"], seen["n_skipped"])], "kind string, n_records long, n_skipped long"
+    ).coalesce(1).write.parquet(f"{out}/tally")
+    return spark.read.schema(typed.schema).parquet(f"{out}/records")
+
+
 def import_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.import_counts(records_of(spark, tables_dir))
+    return _stored_import(spark, tables_dir, "counts")
 
 
 def import_coc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.import_coc(records_of(spark, tables_dir))
+    return _stored_import(spark, tables_dir, "coc")
 
 
 def import_prob_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.import_probs(records_of(spark, tables_dir))
+    return _stored_import(spark, tables_dir, "probs")
 
 
 def import_suffix_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.import_suffix_probs(records_of(spark, tables_dir))
+    return _stored_import(spark, tables_dir, "suffix_probs")
 
 
 def import_backoff_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.import_backoff(records_of(spark, tables_dir))
+    return _stored_import(spark, tables_dir, "backoff")
 
 
 def import_model_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.import_model(records_of(spark, tables_dir))
+    return _stored_import(spark, tables_dir, "model")
 
 
 def stage_records_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

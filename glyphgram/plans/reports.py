@@ -12,9 +12,11 @@ from glyphgram.operators.ngrams import (
     corpus_pieces,
     count_ngrams,
     document_pieces,
+    extract_ngrams,
     file_lengths,
 )
-from glyphgram.plans.common import output_dir, source_of, table
+from glyphgram.operators.scoring import score_events, scoring_events, with_unscored
+from glyphgram.plans.common import output_dir, source_of, stored, table
 from glyphgram.plans.corpus_jobs import (
     corpus_counts,
     file_corpus_labels,
@@ -285,10 +287,15 @@ def documents_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     the shared documents table under the orders 1-3 model trained on all of
     them.  Documents far above the typical perplexity are junk, foreign or
     machine text worth a look before training on them."""
-    from glyphgram.operators.scoring import score_events, scoring_events
-
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     pieces = document_pieces(docs, TWO_CLASS)
     counts = _stored_document_counts(spark, tables_dir, "documents_perplexity")
     model = model_from_counts(counts, 1, 3, 3)
-    return score_events(scoring_events(pieces, 3, "doc_id"), model, 3, "doc_id")
+    events = stored(scoring_events(pieces, 3, "doc_id"), "document_events")
+    scored = score_events(events, model, 3, "doc_id")
+    return with_unscored(docs.select("doc_id").distinct(), scored, "doc_id")
+
+
+def document_ngram_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, n, ngram): every occurrence, orders 1-3, for statistics per document."""
+    return extract_ngrams(table(spark, tables_dir, "documents"), 1, 3)

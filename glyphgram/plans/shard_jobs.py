@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from glyphgram.operators import backoff as bo
 from glyphgram.operators import counts as co
 from glyphgram.operators import smoothing as sm
-from glyphgram.plans.common import output_dir, table
+from glyphgram.plans.common import output_dir, publish, published, table
 from glyphgram.sources import stage_tables as st
 from glyphgram.sources import text_export as tx
 
@@ -36,7 +36,8 @@ def _store(spark: SparkSession, df: DataFrame, job: str, kind: str) -> DataFrame
 
 
 def merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, merged(spark, tables_dir), "merge_job", st.COUNTS)
+    """Merge all shards and replace the merged table at its fixed location."""
+    return publish(merged(spark, tables_dir), "merge_job", st.COUNTS)
 
 
 def count_of_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def stored_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     histogram, the discount map); reading a stored table there keeps the
     shard rows from being merged once per branch.
     """
-    return merge_job(spark, tables_dir)
+    return _store(spark, merged(spark, tables_dir), "merged_counts", st.COUNTS)
 
 
 def _probs(spark: SparkSession, tables_dir: str, clamp: bool = False) -> DataFrame:
@@ -131,10 +132,9 @@ def export_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the merged counts in a folder tree and read them back by schema."""
-    root = output_dir(spark, "stage_table_roundtrip")
-    st.write_table(merged(spark, tables_dir), f"{root}/tree/merged/part_a", st.COUNTS)
-    return st.read_table(spark, st.COUNTS, f"{root}/tree")
+    """Replace the stored table of merged counts and read it back by its schema."""
+    publish(merged(spark, tables_dir), "stage_table_roundtrip", st.COUNTS)
+    return published(spark, "stage_table_roundtrip", st.COUNTS)
 
 
 def conditional_probs(spark: SparkSession, tables_dir: str) -> DataFrame:

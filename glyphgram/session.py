@@ -17,6 +17,12 @@ def enable_gbk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
+def input_partitions(spark: SparkSession) -> int | None:
+    """Number of partitions that raw text is spread over before it is cleaned."""
+    count = spark.conf.get("spark.glyphgram.inputPartitions", None)
+    return int(count) if count else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stage tables.
 

@@ -9,7 +9,7 @@ Compressed files need their codec on the classpath.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from glyphgram.sources import stage_records as sr
@@ -23,16 +23,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-IMPORTERS = {
-    "counts": sr.import_counts,
-    "coc": sr.import_coc,
-    "probs": sr.import_probs,
-    "suffix_probs": sr.import_suffix_probs,
-    "backoff": sr.import_backoff,
-    "model": sr.import_model,
-}
-
-
 def read_sequence_records(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Raw records of the SequenceFiles under ``path`` as one stage ``kind``."""
     pairs = spark.sparkContext.sequenceFile(
@@ -42,6 +32,8 @@ def read_sequence_records(spark: SparkSession, path: str, kind: str) -> DataFram
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
-def import_sequence_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Typed stage table from SequenceFiles; malformed records are skipped."""
-    return IMPORTERS[kind](read_sequence_records(spark, path, kind)).drop("path")
+def import_sequence_table(
+    spark: SparkSession, path: str, kind: str, tally: Observation | None = None
+) -> DataFrame:
+    """Typed stage table from SequenceFiles; ``tally`` counts the records that do not fit."""
+    return sr.IMPORTERS[kind](read_sequence_records(spark, path, kind), tally).drop("path")

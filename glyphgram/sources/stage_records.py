@@ -2,13 +2,14 @@
 
 Older stage files hold one record per row: a string key and a tab-separated
 string value, read by position.  Each importer keeps the records whose value
-has the expected shape and skips the rest silently, as the stage readers
-always did; :func:`validation_summary` reports what was skipped.
+has the expected shape and skips the rest.  An ``Observation`` passed as
+``tally`` counts the records read and skipped (``n_records``, ``n_skipped``)
+while the import runs; :func:`validation_summary` reports on all kinds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from glyphgram.functions.parsing import is_integer, is_number, tab_fields
@@ -83,14 +84,21 @@ KEEP_RULES = {
 }
 
 
-def _kept(records: DataFrame, kind: str) -> DataFrame:
-    rule = KEEP_RULES[kind]()
-    return records.where((F.col("kind") == kind) & F.coalesce(rule, F.lit(False)))
+def _kept(records: DataFrame, kind: str, tally: Observation | None) -> DataFrame:
+    fits = F.coalesce(KEEP_RULES[kind](), F.lit(False))
+    judged = records.where(F.col("kind") == kind).withColumn("fits", fits)
+    if tally is not None:
+        judged = judged.observe(
+            tally,
+            F.count(F.lit(1)).alias("n_records"),
+            F.count_if(~F.col("fits")).alias("n_skipped"),
+        )
+    return judged.where("fits")
 
 
-def import_counts(records: DataFrame) -> DataFrame:
+def import_counts(records: DataFrame, tally: Observation | None = None) -> DataFrame:
     """(path, n, ngram, cnt) from ``counts`` records; the key is kept verbatim."""
-    return _kept(records, "counts").select(
+    return _kept(records, "counts", tally).select(
         "path",
         order_of(F.col("rec_key")).alias("n"),
         F.col("rec_key").alias("ngram"),
@@ -98,10 +106,10 @@ def import_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def import_coc(records: DataFrame) -> DataFrame:
+def import_coc(records: DataFrame, tally: Observation | None = None) -> DataFrame:
     """(path, n, r, n_r) from ``coc`` records keyed by ``n TAB r``."""
     key = F.split(F.col("rec_key"), "\t", -1)
-    return _kept(records, "coc").select(
+    return _kept(records, "coc", tally).select(
         "path",
         F.get(key, 0).cast("int").alias("n"),
         F.get(key, 1).cast("bigint").alias("r"),
@@ -109,12 +117,12 @@ def import_coc(records: DataFrame) -> DataFrame:
     )
 
 
-def import_probs(records: DataFrame) -> DataFrame:
+def import_probs(records: DataFrame, tally: Observation | None = None) -> DataFrame:
     """(path, n, ngram, cnt, prob) from ``probs`` records valued ``prob TAB count``.
 
     Records without exactly two fields are skipped.
     """
-    return _kept(records, "probs").select(
+    return _kept(records, "probs", tally).select(
         "path",
         order_of(F.col("rec_key")).alias("n"),
         F.col("rec_key").alias("ngram"),
@@ -123,9 +131,9 @@ def import_probs(records: DataFrame) -> DataFrame:
     )
 
 
-def import_suffix_probs(records: DataFrame) -> DataFrame:
+def import_suffix_probs(records: DataFrame, tally: Observation | None = None) -> DataFrame:
     """(path, n, ngram, prob, suffix_prob) from ``suffix_probs`` records."""
-    return _kept(records, "suffix_probs").select(
+    return _kept(records, "suffix_probs", tally).select(
         "path",
         order_of(F.col("rec_key")).alias("n"),
         F.col("rec_key").alias("ngram"),
@@ -134,20 +142,20 @@ def import_suffix_probs(records: DataFrame) -> DataFrame:
     )
 
 
-def import_backoff(records: DataFrame) -> DataFrame:
+def import_backoff(records: DataFrame, tally: Observation | None = None) -> DataFrame:
     """(path, context, log10_backoff) from ``backoff`` records."""
-    return _kept(records, "backoff").select(
+    return _kept(records, "backoff", tally).select(
         "path",
         F.col("rec_key").alias("context"),
         F.col("rec_value").cast("double").alias("log10_backoff"),
     )
 
 
-def import_model(records: DataFrame) -> DataFrame:
+def import_model(records: DataFrame, tally: Observation | None = None) -> DataFrame:
     """(path, rev_ngram, ngram, n, cnt, log10_prob, log10_backoff) from ``model``
     records, whose key is the reversed n-gram; 'NaN' means no log probability."""
     size = F.size(_fields())
-    return _kept(records, "model").select(
+    return _kept(records, "model", tally).select(
         "path",
         F.col("rec_key").alias("rev_ngram"),
         F.reverse(F.col("rec_key")).alias("ngram"),
@@ -158,6 +166,16 @@ def import_model(records: DataFrame) -> DataFrame:
     )
 
 
+IMPORTERS = {
+    "counts": import_counts,
+    "coc": import_coc,
+    "probs": import_probs,
+    "suffix_probs": import_suffix_probs,
+    "backoff": import_backoff,
+    "model": import_model,
+}
+
+
 def validation_summary(records: DataFrame) -> DataFrame:
     """Per kind: records, records kept by its importer, skipped, and distinct
     (path, rec_key, rec_value) rows with nulls equal to each other.

@@ -2,9 +2,8 @@
 
 The stored progress table has one row per file: rows received, distinct
 lines, highest line number and first and last arrival.  Each micro-batch
-finds which of its line ids were seen before by a map-side join of the
-stored id log with the batch's ids (broadcast, bounded by the batch), so
-no batch reshuffles the history.
+finds which of its line ids were seen before by a semi join of the stored
+id log with the batch's ids; small batches are broadcast by measured size.
 """
 
 from __future__ import annotations
@@ -51,7 +50,7 @@ class FileProgressStream:
             return
         rows = batch.select("line_id", "file_path", "line_no", "ingested_at").persist()
         ids = rows.select("line_id").distinct()
-        seen_before = self.seen.read_before(epoch).join(F.broadcast(ids), "line_id", "left_semi")
+        seen_before = self.seen.read_before(epoch).join(ids, "line_id", "left_semi")
         fresh_ids = ids.join(seen_before, "line_id", "left_anti")
         fresh = rows.join(fresh_ids.withColumn("fresh", F.lit(True)), "line_id", "left")
         per_file = fresh.groupBy("file_path").agg(

@@ -221,9 +221,11 @@ def test_documents_perplexity_scores_every_position(spark, data_root):
             spark.read.parquet(f"{tables_dir}/documents.parquet"), "two_class"
         ).selectExpr("doc_id", "length(piece) AS n").collect()
     }
-    assert {r["doc_id"] for r in rows} == {d for d, n in lengths.items() if n > 0}
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id").collect()
+    assert {r["doc_id"] for r in rows} == {r["doc_id"] for r in documents}
     for r in rows:
-        assert r["n_scored"] + r["n_oov"] == lengths[r["doc_id"]]
+        assert r["n_scored"] + r["n_oov"] == lengths.get(r["doc_id"], 0)
+        assert (r["perplexity"] is None) == (r["n_scored"] == 0)
 
 
 def test_perplexity_by_corpus_pools_file_scores(spark, data_root):
