@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import json
 import os
-import struct
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -49,11 +49,13 @@ def _encode_with(tokenizer_json: str, split_pattern: str) -> Callable[[str], byt
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     model, normalizer = tokenizer.model, tokenizer.normalizer
+    # In texts of the letters handled here, the only step that changes a word is lower case.
+    lower = normalizer is not None and normalizer.normalize_str("A") == "a"
     letters = byte_letters()
     split = regex.compile(split_pattern).findall
 
     def pack(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return array("I", ids).tobytes()
 
     def encode_pretoken(word: str) -> bytes:
         if word.isascii() and word.isprintable():
@@ -69,8 +71,11 @@ def _encode_with(tokenizer_json: str, split_pattern: str) -> Callable[[str], byt
             return b""
         if not text.isascii() and max(text) >= FIRST_UNSURE:
             return pack(tokenizer.encode(text, add_special_tokens=False).ids)
-        if normalizer is not None:
-            text = normalizer.normalize_str(text)
+        if lower:
+            text = text.lower()
+        if text.isalpha() or (text[0] == " " and text[1:].isalpha()):
+            # One pre-token; the caller keeps the ids of the word.
+            return encode_pretoken(text if normalizer is None else text.strip())
         return b"".join(map(pretokens.__getitem__, split(text)))
 
     return encode
