@@ -32,6 +32,10 @@ SHARED = 3
 #: Pivots grow with the square root of the table, which keeps lists short; they
 #: are a sample of the vectors of at most this many.
 MAX_PIVOTS = 4096
+#: Pivots have a lower cosine than this with each other.  Among pivots from one
+#: group of near vectors, the group's members would rank them almost at random
+#: and share too few.
+PIVOT_COSINE = 0.8
 #: Vectors of one list that are compared at once.
 BLOCK = 1500
 
@@ -64,6 +68,21 @@ def nearest_pivots(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.take_along_axis(found, order, axis=1)
 
 
+def spread_out(rows: np.ndarray, most: int) -> np.ndarray:
+    """The first ``most`` rows that are not close to an earlier one of them."""
+    kept = rows[:0]
+    for at in range(0, len(rows), 512):
+        part = rows[at : at + 512]
+        part = part[(part @ kept.T < PIVOT_COSINE).all(axis=1)]
+        close = part @ part.T >= PIVOT_COSINE
+        chosen: list[int] = []
+        for row in range(len(part)):
+            if not close[row, chosen].any():
+                chosen.append(row)
+        kept = np.concatenate([kept, part[chosen]])
+    return kept[:most]
+
+
 def _compare(size: int, pivots: int):
     """Link counts and spanning edges within one block of a list, or between two."""
 
@@ -150,15 +169,16 @@ def _links(usable: DataFrame, size: int, count: int) -> DataFrame:
     spark = usable.sparkSession
     usable = usable.filter(F.size("embedding") == size)
     wanted = int(min(MAX_PIVOTS, max(16, 2 * count**0.5)))
-    # Distinct vectors, so that a group of copies yields one pivot.
+    # Distinct vectors, so that copies do not fill the sample; twice as many as
+    # wanted, since those close to another one are left out.
     sample = (
         usable.groupBy(F.xxhash64("embedding").alias("hash"))
         .agg(F.first("embedding").alias("embedding"))
         .orderBy("hash")
-        .limit(wanted)
+        .limit(2 * wanted)
         .toArrow()
     )
-    pivots = _matrix(sample.column("embedding"), size)
+    pivots = spread_out(_matrix(sample.column("embedding"), size), wanted)
     shared = spark.sparkContext.broadcast(pivots)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -46,6 +46,20 @@ def test_finds_links_and_no_others(spark, monkeypatch):
     assert np.mean(same) > 0.98
 
 
+def test_finds_links_within_a_large_group(spark):
+    values = np.random.default_rng(3)
+    group = values.normal(size=64) + values.normal(size=(2000, 64)) * 0.1
+    matrix = np.concatenate([group, values.normal(size=(4000, 64))])
+    linked = plain_links(matrix).sum(axis=1)
+    df = spark.createDataFrame(
+        [(i, row.tolist()) for i, row in enumerate(matrix)], "vec_id long, embedding array<double>"
+    )
+    out = {r["vec_id"]: r["n_links"] for r in pivot_index.near_vectors(df).collect()}
+    found = np.array([out[i] for i in range(len(matrix))])
+    assert (found <= linked).all()
+    assert found.sum() >= 0.98 * linked.sum() > 1_000_000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [
         (0, [1.0, 2.0, 3.0]), (1, [2.0, 4.0, 6.0]), (2, None), (3, [0.0, 0.0, 0.0]),
