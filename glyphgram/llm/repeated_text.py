@@ -92,7 +92,8 @@ def segments(data: bytes) -> tuple[np.ndarray, ...]:
         digests = _mixed((sums[ends] - sums[starts]) * inverse[starts] + counts.astype(np.uint64))
         found.append((hashes[anchors], digests, starts + base, counts, anchors - starts))
     if not found:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+        # Types as below: joined with hashes, signed numbers would turn them into floats.
+        return tuple(np.zeros(0, dtype=kind) for kind in (np.uint64, np.uint64, *[np.int64] * 3))
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
