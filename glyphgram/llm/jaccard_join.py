@@ -37,8 +37,10 @@ THRESHOLD = 0.8
 TARGET_RECALL = 0.9995
 TREES = 20
 DEPTH = 6
-#: Shingles that one block of a cluster holds, about.
+#: Shingles and texts that one block of a cluster holds at most, about.  Comparing
+#: takes memory for both: for the shingle sets and for a matrix of texts by texts.
 BLOCK_SHINGLES = 400_000
+BLOCK_TEXTS = 1_500
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -238,7 +240,7 @@ def _exact_links(documents: DataFrame, classes: DataFrame, clusters: DataFrame)
     """``links`` (rows linked) and one spanning edge to ``root`` per class and pair of blocks."""
     members = clusters.join(classes.select("class", "copies", "first", "size"), "class")
     blocks = members.groupBy("cluster").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
+        F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks")
     )
     placed = members.join(blocks, "cluster").select(
         "class",

@@ -63,6 +63,20 @@ def test_blocks_of_a_large_cluster_count_each_link_once(spark, monkeypatch):
     assert found(jaccard_join.near_duplicates(df)) == plain_result(rows)
 
 
+def test_blocks_of_many_short_texts_are_bounded(spark, monkeypatch):
+    compare = jaccard_join._compare
+
+    def bounded(group):
+        assert group.num_rows < 4000, "too many texts for a matrix of texts by texts"
+        return compare(group)
+
+    monkeypatch.setattr(jaccard_join, "_compare", bounded)
+    start = " ".join(WORDS[:19])
+    rows = [(k, f"{start} end{k}") for k in range(5000)]  # any two share 15 of 17 shingles
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(jaccard_join.near_duplicates(df)) == [(k, 4999, 0) for k in range(5000)]
+
+
 def test_repeated_and_null_ids_keep_their_rows(spark):
     text = " ".join(WORDS[:50])
     rows = [(1, text), (1, text), (None, text), (None, None), (2, "other words entirely here now")]
