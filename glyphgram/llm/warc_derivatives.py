@@ -73,6 +73,16 @@ def parse_record(record: bytes) -> tuple[Fields, bytes]:
     return fields, rest[: int(length)]
 
 
+def _unpacked(body: bytes) -> bytes:
+    """All members of a gzip body, or a single zlib stream."""
+    parts = []
+    while not parts or body.startswith(b"\x1f\x8b"):
+        member = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        parts.append(member.decompress(body))
+        body = member.unused_data.lstrip(b"\0")  # zeros may pad a member
+    return b"".join(parts)
+
+
 def _payload(headers: dict[str, str], body: bytes) -> bytes:
     """The body without its transfer and content encodings."""
     if "chunked" in headers.get("transfer-encoding", "").lower():
@@ -86,7 +96,7 @@ def _payload(headers: dict[str, str], body: bytes) -> bytes:
             at = line + 4 + size
         body = b"".join(chunks)
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body)
+        body = _unpacked(body)
     return body
 
 

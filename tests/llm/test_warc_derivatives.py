@@ -44,6 +44,12 @@ def test_encodings_are_undone():
     assert warc.parse_record(conversion["record"])[1].decode() == "grün"
 
 
+def test_all_members_of_a_gzip_body_are_read():
+    body = gzip.compress(b"<p>one</p>") + gzip.compress(b"<p>two</p>") + b"\0\0" + gzip.compress(b"<p>three</p>")
+    _, conversion = warc.derive(response(body, "Content-Type: text/html\r\nContent-Encoding: gzip"))
+    assert warc.parse_record(conversion["record"])[1] == b"one\ntwo\nthree"
+
+
 def test_odd_records_give_a_reason(spark):
     rows = [
         (1, None), (2, b""), (3, b"WARC/1.1\r\nContent-Length: 99\r\n\r\nshort"), (4, response(b"x", kind="request")),
