@@ -1,4 +1,7 @@
-"""Katz back-off: suffix probabilities, back-off weights and model assembly."""
+"""Katz back-off: suffix probabilities, back-off weights and model assembly.
+
+With ``by`` columns (never null) a table holds one model for each of their values.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,10 @@ from glyphgram.operators.smoothing import MASS_TOLERANCE
 FLOOR_WEIGHT = -6.0
 
 
-def attach_suffix_probs(probs: DataFrame, start: int = 1, end: int = 5) -> DataFrame:
-    """(n, ngram, prob, suffix_prob) for rows with start < n <= end.
+def attach_suffix_probs(
+    probs: DataFrame, start: int = 1, end: int = 5, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """(by..., n, ngram, prob, suffix_prob) for rows with start < n <= end.
 
     ``suffix_prob`` is the probability of the n-gram without its first
     character, looked up among rows of order below ``end``; 0.0 when that
@@ -22,18 +27,20 @@ def attach_suffix_probs(probs: DataFrame, start: int = 1, end: int = 5) -> DataF
     per alphabet symbol.
     """
     rows = probs.where((F.col("n") > start) & (F.col("n") <= end)).select(
-        "n", "ngram", "prob", suffix_of(F.col("ngram")).alias("suffix")
+        *by, "n", "ngram", "prob", suffix_of(F.col("ngram")).alias("suffix")
     )
     lookup = probs.where(F.col("n") < end).select(
-        F.col("ngram").alias("suffix"), F.col("prob").alias("suffix_prob")
+        *by, F.col("ngram").alias("suffix"), F.col("prob").alias("suffix_prob")
     )
-    return rows.join(lookup, "suffix", "left").select(
-        "n", "ngram", "prob", F.coalesce(F.col("suffix_prob"), F.lit(0.0)).alias("suffix_prob")
+    return rows.join(lookup, [*by, "suffix"], "left").select(
+        *by, "n", "ngram", "prob", F.coalesce(F.col("suffix_prob"), F.lit(0.0)).alias("suffix_prob")
     )
 
 
-def backoff_weights(suffix_probs: DataFrame, start: int = 1) -> DataFrame:
-    """(context, log10_backoff) from n-grams with n > start.
+def backoff_weights(
+    suffix_probs: DataFrame, start: int = 1, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """(by..., context, log10_backoff) from n-grams with n > start.
 
     Per context, S sums the probabilities and T the suffix probabilities of
     its continuations.  The weight is log10(1-S) - log10(1-T), or -6.0 when
@@ -43,10 +50,11 @@ def backoff_weights(suffix_probs: DataFrame, start: int = 1) -> DataFrame:
     limit = 1.0 - MASS_TOLERANCE
     sums = (
         suffix_probs.where(F.col("n") > start)
-        .groupBy(context_of(F.col("ngram")).alias("context"))
+        .groupBy(*by, context_of(F.col("ngram")).alias("context"))
         .agg(F.sum("prob").alias("s"), F.sum("suffix_prob").alias("t"))
     )
     return sums.select(
+        *by,
         "context",
         F.when((F.col("s") >= limit) | (F.col("t") >= limit), F.lit(FLOOR_WEIGHT))
         .otherwise(F.log10(1.0 - F.col("s")) - F.log10(1.0 - F.col("t")))
@@ -59,18 +67,21 @@ def log10_prob(prob) -> F.Column:
     return F.when(prob > 0, F.log10(prob))
 
 
-def assemble_model(probs: DataFrame, backoff: DataFrame, min_count: int = 3) -> DataFrame:
+def assemble_model(
+    probs: DataFrame, backoff: DataFrame, min_count: int = 3, by: tuple[str, ...] = ()
+) -> DataFrame:
     """The model table keyed by reversed n-gram.
 
     Each probability row with cnt >= min_count gets its log10 probability and
     the weight of the context equal to the n-gram itself (NULL when none);
     weights without a probability row are dropped.
     """
-    weights = backoff.select(F.col("context").alias("ngram"), "log10_backoff")
+    weights = backoff.select(*by, F.col("context").alias("ngram"), "log10_backoff")
     return (
         probs.where(F.col("cnt") >= min_count)
-        .join(weights, "ngram", "left")
+        .join(weights, [*by, "ngram"], "left")
         .select(
+            *by,
             F.reverse(F.col("ngram")).alias("rev_ngram"),
             "ngram",
             "n",

@@ -223,14 +223,16 @@ def corpus_pieces(
     )
 
 
-def document_pieces(documents: DataFrame, profile: str | Cleaner = TWO_CLASS) -> DataFrame:
-    """Each document cleaned as one text: (doc_id, piece, head='')."""
+def document_pieces(
+    documents: DataFrame, profile: str | Cleaner = TWO_CLASS, keep: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """Each document cleaned as one text: (keep..., piece, head='')."""
     # Filter on the input: a filter on the cleaned column would be pushed
     # below the projection and run the whole regex chain twice.
     return (
         spread(documents.where(F.col("text").isNotNull()))
         .select(
-            "doc_id",
+            *keep,
             clean_document(F.col("text"), profile).alias("piece"),
             F.lit(True).alias("file_start"),
             F.lit("").alias("head"),

@@ -12,6 +12,9 @@ the same order seen exactly ``r`` times, taken from unpruned counts.
   r > 7, else relative frequency times discount, capped at 1 with no lower
   bound.  Discounts outside (0, 1] can therefore give zero or negative
   probabilities; ``clamp=True`` replaces such discounts by 1.
+
+With ``by`` columns (never null) a table holds one model for each of their
+values, and every function treats each of them on its own.
 """
 
 from __future__ import annotations
@@ -33,29 +36,34 @@ FLOOR_FACTOR = 8
 MASS_TOLERANCE = 1e-12
 
 
-def count_of_counts(counts: DataFrame) -> DataFrame:
-    """(n, r, n_r): how many distinct n-grams of order n were seen r times.
+def _small(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Broadcast a table of a few rows per order, unless it has them for each of many models."""
+    return df if by else F.broadcast(df)
+
+
+def count_of_counts(counts: DataFrame, *by: str) -> DataFrame:
+    """(by..., n, r, n_r): how many distinct n-grams of order n were seen r times.
 
     Partial aggregation leaves at most one row per (n, r) per task before the
     shuffle, so the histogram is cheap however many n-grams there are.
     """
-    return counts.groupBy("n", F.col("cnt").alias("r")).agg(
+    return counts.groupBy(*by, "n", F.col("cnt").alias("r")).agg(
         F.count(F.lit(1)).alias("n_r")
     )
 
 
-def katz_discounts(coc: DataFrame) -> DataFrame:
-    """(n, r, r_star, a, discount) for n > 1 and r in 1..7 with N_r present.
+def katz_discounts(coc: DataFrame, *by: str) -> DataFrame:
+    """(by..., n, r, r_star, a, discount) for n > 1 and r in 1..7 with N_r present.
 
     Only buckets r <= 12 matter, so each order's histogram is folded into a
     map of at most twelve entries.
     """
     low = coc.where(F.col("r") <= max(FLOOR_BUCKETS))
-    hist = low.groupBy("n").agg(
+    hist = low.groupBy(*by, "n").agg(
         F.map_from_entries(F.collect_list(F.struct("r", "n_r"))).alias("hist")
     )
     rows = low.where((F.col("n") > 1) & (F.col("r") <= MAX_DISCOUNTED)).join(
-        F.broadcast(hist), "n"
+        _small(hist, by), [*by, "n"]
     )
 
     def bucket(r):
@@ -70,7 +78,8 @@ def katz_discounts(coc: DataFrame) -> DataFrame:
     n_b = F.coalesce(*[bucket(F.lit(b)) for b in FLOOR_BUCKETS], F.lit(0))
     n_1 = bucket(F.lit(1))
     a = F.when(n_1.isNotNull(), F.lit(FLOOR_FACTOR) * n_b / n_1)
-    return rows.select("n", "r", r_star.cast("double").alias("r_star"), a.alias("a")).select(
+    return rows.select(*by, "n", "r", r_star.cast("double").alias("r_star"), a.alias("a")).select(
+        *by,
         "n",
         "r",
         "r_star",
@@ -102,15 +111,16 @@ def good_turing_counts(counts: DataFrame, coc: DataFrame | None = None) -> DataF
     )
 
 
-def conditional_probs(counts: DataFrame) -> DataFrame:
-    """(n, ngram, context, cnt, mle): count over the summed counts of the
+def conditional_probs(counts: DataFrame, *by: str) -> DataFrame:
+    """(by..., n, ngram, context, cnt, mle): count over the summed counts of the
     n-grams sharing its order and context ('' for unigrams).
 
     A context group holds at most one row per alphabet symbol, so the window
     partitions stay bounded however large the corpus grows.
     """
-    by_context = Window.partitionBy("n", "context")
+    by_context = Window.partitionBy(*by, "n", "context")
     return counts.withColumn("context", context_of(F.col("ngram"))).select(
+        *by,
         "n",
         "ngram",
         "context",
@@ -124,8 +134,9 @@ def smoothed_probs(
     coc: DataFrame | None = None,
     min_count: int = 3,
     clamp: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(n, ngram, cnt, prob): discounted conditional probabilities of the
+    """(by..., n, ngram, cnt, prob): discounted conditional probabilities of the
     n-grams seen at least ``min_count`` times.
 
     Denominators and histogram come from the unpruned counts; pruning comes
@@ -133,11 +144,11 @@ def smoothed_probs(
     broadcast.
     """
     if coc is None:
-        coc = count_of_counts(counts)
+        coc = count_of_counts(counts, *by)
     d = F.col("discount")
     if clamp:
         d = F.when((d <= 0) | (d > 1), F.lit(1.0)).otherwise(d)
-    discounts = katz_discounts(coc).select("n", F.col("r").alias("cnt"), d.alias("discount"))
+    discounts = katz_discounts(coc, *by).select(*by, "n", F.col("r").alias("cnt"), d.alias("discount"))
     scaled = F.col("mle") * F.coalesce(F.col("discount"), F.lit(1.0))
     prob = (
         F.when((F.col("n") == 1) | (F.col("cnt") > MAX_DISCOUNTED), F.col("mle"))
@@ -145,8 +156,8 @@ def smoothed_probs(
         .otherwise(scaled)
     )
     return (
-        conditional_probs(counts)
-        .join(F.broadcast(discounts), ["n", "cnt"], "left")
-        .select("n", "ngram", "cnt", prob.alias("prob"))
+        conditional_probs(counts, *by)
+        .join(_small(discounts, by), [*by, "n", "cnt"], "left")
+        .select(*by, "n", "ngram", "cnt", prob.alias("prob"))
         .where(F.col("cnt") >= min_count)
     )
