@@ -135,19 +135,21 @@ def smoothed_probs(
     min_count: int = 3,
     clamp: bool = False,
     by: tuple[str, ...] = (),
+    least_discount: float = 0.0,
 ) -> DataFrame:
     """(by..., n, ngram, cnt, prob): discounted conditional probabilities of the
     n-grams seen at least ``min_count`` times.
 
     Denominators and histogram come from the unpruned counts; pruning comes
     last.  The discount table has at most seven rows per order, so it is
-    broadcast.
+    broadcast.  ``clamp`` also replaces discounts up to ``least_discount``, to catch
+    those that are zero but for rounding.
     """
     if coc is None:
         coc = count_of_counts(counts, *by)
     d = F.col("discount")
     if clamp:
-        d = F.when((d <= 0) | (d > 1), F.lit(1.0)).otherwise(d)
+        d = F.when((d <= least_discount) | (d > 1), F.lit(1.0)).otherwise(d)
     discounts = katz_discounts(coc, *by).select(*by, "n", F.col("r").alias("cnt"), d.alias("discount"))
     scaled = F.col("mle") * F.coalesce(F.col("discount"), F.lit(1.0))
     prob = (

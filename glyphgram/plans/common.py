@@ -7,8 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphgram.session import shared_dir
-from glyphgram.sources import stage_tables as st
-from glyphgram.streaming.store import Generations
+from glyphgram.sources.published import PublishedTable
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,24 +37,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _versions(spark: SparkSession, job: str, kind: str) -> Generations:
-    return Generations(spark, output_dir(spark, job, stable=True), st.SCHEMAS[kind])
+def _location(spark: SparkSession, job: str, kind: str) -> PublishedTable:
+    return PublishedTable(spark, output_dir(spark, job, stable=True), kind)
 
 
 def publish(df: DataFrame, job: str, kind: str) -> DataFrame:
-    """Replace a job's stage table at its fixed location, and read the new one.
-
-    The table is written beside the earlier one and takes its place once it is
-    complete: :func:`published` never sees a partial table, and results still
-    being read stay whole.  One run of a job at a time may publish.
-    """
-    versions = _versions(df.sparkSession, job, kind)
-    latest = versions.latest()
-    version = 0 if latest is None else latest + 1
-    versions.commit(version, st.conform(df, kind))
-    return versions.read(version)
+    """Replace a job's stage table at its fixed location, and read the new one."""
+    location = _location(df.sparkSession, job, kind)
+    return location.read(location.publish(df))
 
 
 def published(spark: SparkSession, job: str, kind: str) -> DataFrame:
     """The newest complete table that a job published; empty before the first."""
-    return _versions(spark, job, kind).read()
+    return _location(spark, job, kind).read()
