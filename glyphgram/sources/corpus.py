@@ -8,10 +8,12 @@ identified by ``line_id`` and equally by ``(file_path, line_no)``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glyphgram.session import enable_gbk
+from glyphgram.session import enable_gbk, file_system
 
 REPLACEMENT_CHAR = "�"
 
@@ -127,3 +129,59 @@ def read_corpus_files(spark: SparkSession, *paths: str) -> DataFrame:
         )
     )
     return number_file_lines(scanned).select("file_path", "line_no", "raw")
+
+
+def import_corpus_files(spark: SparkSession, root: str) -> DataFrame:
+    """Decode all GBK text files below ``root``: (file_path, line_no, text).
+
+    ``file_path`` is the file's path below ``root``, with a leading slash.
+    """
+    enable_gbk(spark)
+    fs, folder = file_system(spark, root)
+    # Scans report paths as URIs, in which some characters are escaped; local ones
+    # come with one slash or three.
+    prefix = re.sub("^file:/+", "file:/", fs.makeQualified(folder).toUri().toString().rstrip("/"))
+    below = F.regexp_replace("file_path", "^file:/+", "file:/").substr(len(prefix) + 1, 1 << 30)
+    return read_corpus_files(spark, root).select(
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        "line_no",
+        decode_gbk(F.col("raw")).alias("text"),
+    )
+
+
+def with_dense_numbers(lines: DataFrame, block_lines: int = 1 << 11) -> DataFrame:
+    """Number the rows of each file from 0 without gaps, by ``line_no``, then ``line_id``.
+
+    Rows are counted by blocks of line numbers, so no task sorts a whole file.
+    """
+    keyed = lines.withColumn("blk", F.floor(F.col("line_no") / block_lines))
+    in_block = Window.partitionBy("file_path", "blk").orderBy("line_no", "line_id")
+    earlier = Window.partitionBy("file_path").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy("file_path", "blk").agg(F.count(F.lit(1)).alias("size"))
+    starts = sizes.select("file_path", "blk", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    return (
+        keyed.withColumn("place", F.row_number().over(in_block) - 1)
+        .join(starts, ["file_path", "blk"])
+        .withColumn("line_no", (F.col("start") + F.col("place")).cast("long"))
+        .drop("blk", "place", "start")
+    )
+
+
+def differing_files(imported: DataFrame, expected: DataFrame) -> DataFrame:
+    """(file_path, n_lines, n_expected) of the files whose numbered lines are not the same.
+
+    Both tables have (file_path, line_no, text).  Files are compared by a checksum over
+    numbers and texts; a file that one side lacks has no lines there.
+    """
+
+    def summary(lines: DataFrame, count: str) -> DataFrame:
+        return lines.groupBy("file_path").agg(
+            F.count(F.lit(1)).alias(count), F.bit_xor(F.xxhash64("line_no", "text")).alias(f"{count}_sum")
+        )
+
+    both = summary(imported, "n_lines").join(summary(expected, "n_expected"), "file_path", "full")
+    return both.where(~F.col("n_lines_sum").eqNullSafe(F.col("n_expected_sum"))).select(
+        "file_path",
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce("n_expected", F.lit(0)).alias("n_expected"),
+    )
