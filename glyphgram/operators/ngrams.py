@@ -60,6 +60,7 @@ def join_per_file(
     per_file: DataFrame,
     how: str = "inner",
     block_lines: int = DEFAULT_BLOCK_LINES,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join line rows with a table keyed by ``file_path`` without shuffling
     the lines by file.
@@ -67,10 +68,13 @@ def join_per_file(
     The per-file table is first joined to the distinct (file, block) keys of
     the lines, a table far smaller than the lines; the lines then join that
     on (file_path, blk), a key that splits a huge file over many tasks.
-    ``how`` is one of inner, left, left_semi or left_anti.
+    ``how`` is one of inner, left, left_semi or left_anti.  ``keys_from`` holds
+    the same files and line numbers as ``lines``; give it where ``lines`` is the
+    result of much work, which finding the keys would repeat.
     """
     keyed = lines if "blk" in lines.columns else with_block(lines, block_lines)
-    blocks = keyed.select("file_path", "blk").distinct()
+    source = keyed if keys_from is None else with_block(keys_from, block_lines)
+    blocks = source.select("file_path", "blk").distinct()
     if how in ("left_semi", "left_anti"):
         kept = blocks.join(per_file.select("file_path"), "file_path", how)
         out = keyed.join(kept, ["file_path", "blk"], "left_semi")

@@ -120,21 +120,21 @@ def file_corpus_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def label_blocks(pieces: DataFrame, labels: DataFrame) -> DataFrame:
+def label_blocks(pieces: DataFrame, labels: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Attach each file's corpus label to its pieces, 'unknown' if none.
 
     Labels reach the pieces through their (file, block) keys, so the corpus
-    is not reshuffled by file (which would put a huge file in one task).
+    is not reshuffled by file (which would put a huge file in one task).  With
+    ``lines``, those the pieces come from, the keys are read there.
     """
-    labelled = join_per_file(pieces, labels, "left")
+    labelled = join_per_file(pieces, labels, "left", keys_from=lines)
     return labelled.withColumn("corpus", F.coalesce(F.col("corpus"), F.lit("unknown")))
 
 
 def counts_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count orders 1-3 per corpus label and store one count table per corpus."""
-    pieces = label_blocks(
-        corpus_pieces(lines_of(spark, tables_dir), 3), file_corpus_labels(spark, tables_dir)
-    )
+    lines = lines_of(spark, tables_dir)
+    pieces = label_blocks(corpus_pieces(lines, 3), file_corpus_labels(spark, tables_dir), lines)
     counts = count_ngrams(pieces, 1, 3, "corpus")
     out = f"{output_dir(spark, 'counts_by_corpus')}/counts"
     # Folder names lose blank and number-like labels, so the label is stored as a column, too.
