@@ -8,10 +8,10 @@ pivots; candidates are verified by cosine in double precision.
 
 A pair is counted in the list of the lowest pivot it shares only, so links are
 counted without ever writing pairs out.  Long lists are compared block by
-block.
+block.  Equal vectors are one entry of a list, which counts for all its copies.
 
-Vectors that are null, zero, of another length than most, or hold null or
-non-finite components link with nothing.
+Vectors link with others of their length only.  Those that are null, zero, or
+hold null or non-finite components link with nothing.
 """
 
 from __future__ import annotations
@@ -91,6 +91,7 @@ def _compare(size: int, pivots: int):
         low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
         blocks = group.column("block").to_numpy()
         keys = group.column("row").to_numpy()
+        copies = group.column("copies").to_numpy()
         left = np.flatnonzero(blocks == low)
         right = np.flatnonzero(blocks == high)
         rows = _matrix(group.column("embedding"), size)
@@ -106,9 +107,9 @@ def _compare(size: int, pivots: int):
             np.fill_diagonal(linked, False)
         first, second = np.nonzero(linked)
         counts = np.zeros(len(rows), dtype=np.int64)
-        np.add.at(counts, left[first], 1)
+        np.add.at(counts, left[first], copies[right[second]])
         if low != high:
-            np.add.at(counts, right[second], 1)
+            np.add.at(counts, right[second], copies[left[first]])
         # Spreading the lowest number joins all rows that are linked here.
         roots = np.arange(len(rows))
         while len(first):
@@ -143,19 +144,29 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         ),
         "vectors",
     )
-    lengths = _usable(rows).groupBy(F.size("embedding").alias("size")).count()
-    usual = lengths.orderBy(F.desc("count"), "size").first()
+    classes = stored(
+        _usable(rows).groupBy("embedding").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")),
+        "distinct_vectors",
+    )
+    # One row per length: vectors come from a few models.
+    lengths = classes.groupBy(F.size("embedding").alias("size")).count().filter("count > 1").collect()
     links = spark.createDataFrame([], "row long, links long, root long")
-    if usual:
-        links = stored(_links(_usable(rows), usual["size"], usual["count"]), "vector_links")
+    for length in lengths:
+        links = links.unionByName(
+            stored(_links(classes, length["size"], length["count"]), "vector_links")
+        )
     roots = connected_components(links.select(F.col("row").alias("a"), F.col("root").alias("b")))
-    counts = links.groupBy("row").agg(F.sum("links").alias("n_links"))
-    grouped = (
-        rows.select("row", "vec_id")
-        .join(counts, "row", "left")
+    counts = links.groupBy("row").agg(F.sum("links").alias("links"))
+    linked = (
+        classes.join(counts, "row", "left")
         .join(roots.withColumnRenamed("node", "row"), "row", "left")
-        .withColumn("root", F.coalesce("root", "row"))
+        .select(
+            "embedding",
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("root", "row").alias("root"),
+        )
     )
+    grouped = rows.join(linked, "embedding", "left").withColumn("root", F.coalesce("root", "row"))
     smallest = grouped.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     return grouped.join(smallest, "root").select(
         "vec_id",
@@ -165,19 +176,13 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _links(usable: DataFrame, size: int, count: int) -> DataFrame:
-    spark = usable.sparkSession
-    usable = usable.filter(F.size("embedding") == size)
+def _links(classes: DataFrame, size: int, count: int) -> DataFrame:
+    """Links among the ``count`` distinct vectors of one length."""
+    spark = classes.sparkSession
+    classes = classes.filter(F.size("embedding") == size)
     wanted = int(min(MAX_PIVOTS, max(16, 2 * count**0.5)))
-    # Distinct vectors, so that copies do not fill the sample; twice as many as
-    # wanted, since those close to another one are left out.
-    sample = (
-        usable.groupBy(F.xxhash64("embedding").alias("hash"))
-        .agg(F.first("embedding").alias("embedding"))
-        .orderBy("hash")
-        .limit(2 * wanted)
-        .toArrow()
-    )
+    # Twice as many as wanted, since those close to another one are left out.
+    sample = classes.select("embedding").orderBy(F.xxhash64("embedding")).limit(2 * wanted).toArrow()
     pivots = spread_out(_matrix(sample.column("embedding"), size), wanted)
     shared = spark.sparkContext.broadcast(pivots)
 
@@ -190,9 +195,9 @@ def _links(usable: DataFrame, size: int, count: int) -> DataFrame:
 
     described = stored(
         map_batches(
-            usable.select("row", "embedding"),
+            classes.select("row", "copies", "embedding"),
             describe,
-            "row long, embedding array<double>, nearest array<long>",
+            "row long, copies long, embedding array<double>, nearest array<long>",
         ),
         "pivot_permutations",
     )
@@ -204,7 +209,7 @@ def _links(usable: DataFrame, size: int, count: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .select("pivot", "low", "high", "row", "block", "embedding", "nearest")
+        .select("pivot", "low", "high", "row", "copies", "block", "embedding", "nearest")
     )
     small_batches(spark)
     return pairs.groupBy("pivot", "low", "high").applyInArrow(

@@ -60,6 +60,17 @@ def test_finds_links_within_a_large_group(spark):
     assert found.sum() >= 0.98 * linked.sum() > 1_000_000
 
 
+def test_copies_and_rare_lengths_link(spark):
+    values = np.random.default_rng(8)
+    common, near, rare = values.normal(size=64), values.normal(size=64) * 0.01, values.normal(size=8)
+    rows = [common] * 3000 + [common + near] * 2 + [rare] * 2 + list(values.normal(size=(50, 64))) + [rare[:5]]
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    out = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in pivot_index.near_vectors(df).collect()}
+    assert all(out[i] == (3001, 0) for i in range(3002))
+    assert out[3002] == out[3003] == (1, 3002)
+    assert all(out[i] == (0, i) for i in range(3004, 3055))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [
         (0, [1.0, 2.0, 3.0]), (1, [2.0, 4.0, 6.0]), (2, None), (3, [0.0, 0.0, 0.0]),
