@@ -6,8 +6,8 @@ record with the page as plain text.  Both keep the source's address and date.
 Record ids are derived from the source's id, so a task that runs again writes
 the same records.
 
-A record that is null, is no response or cannot be parsed gives one row with
-the reason in ``problem`` and no record.  An empty page gives an empty text.
+A record that is null, is no response, cannot be parsed or has a body in an
+unsupported encoding gives one row with the reason in ``problem`` and no record.  An empty page gives an empty text.
 """
 
 from __future__ import annotations
@@ -25,17 +25,18 @@ from pyspark.sql import DataFrame
 from glyphgram.llm.storage import map_batches
 
 VERSION = "WARC/1.1"
-#: Parts of a page that hold no text, and tags that end a line.
-HIDDEN = re.compile(
-    r"<!--.*?-->|<(script|style|noscript|template|svg)\b.*?</\1\s*>|<head\b.*?</head\s*>", re.S | re.I
-)
-LINE_TAG = re.compile(
-    r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre)\b[^>]*>",
-    re.I,
+#: Elements that hold no text, with the tag that ends them, and tags that end a line.
+HIDDEN = {
+    name: re.compile(rf"</{name}\s*>", re.I)
+    for name in ("head", "script", "style", "noscript", "template", "svg")
+}
+LINE_TAGS = frozenset(
+    "p div br hr li ul ol tr table h1 h2 h3 h4 h5 h6 article section nav header footer blockquote pre".split()
 )
-TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+TAG_NAME = re.compile(r"[a-zA-Z][a-zA-Z0-9]*")
+TITLE_START = re.compile(r"<title\b", re.I)
+TITLE_END = re.compile(r"</title", re.I)
+HREF = re.compile(r"\shref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 SPACES = re.compile(r"[^\S\n]+")
 BLANK_LINES = re.compile(r" ?\n[\s]*")
@@ -73,7 +74,7 @@ def parse_record(record: bytes) -> tuple[Fields, bytes]:
     return fields, rest[: int(length)]
 
 
-def _unpacked(body: bytes) -> bytes:
+def _members(body: bytes) -> bytes:
     """All members of a gzip body, or a single zlib stream."""
     parts = []
     while not parts or body.startswith(b"\x1f\x8b"):
@@ -83,6 +84,23 @@ def _unpacked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
+def _unpacked(body: bytes, codings: str) -> bytes:
+    """The body without the content codings of a header, the last of which was applied last."""
+    for coding in reversed([c.strip().lower() for c in codings.split(",")]):
+        if coding in ("", "identity", "chunked"):
+            continue
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            raise ValueError(f"unsupported encoding {coding}")
+        try:
+            body = _members(body)
+        except zlib.error:
+            if coding != "deflate":
+                raise
+            # Some servers leave out the zlib header.
+            body = zlib.decompressobj(-zlib.MAX_WBITS).decompress(body)
+    return body
+
+
 def _payload(headers: dict[str, str], body: bytes) -> bytes:
     """The body without its transfer and content encodings."""
     if "chunked" in headers.get("transfer-encoding", "").lower():
@@ -95,15 +113,59 @@ def _payload(headers: dict[str, str], body: bytes) -> bytes:
             chunks.append(body[line + 2 : line + 2 + size])
             at = line + 4 + size
         body = b"".join(chunks)
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        body = _unpacked(body)
-    return body
+    return _unpacked(_unpacked(body, headers.get("transfer-encoding", "")), headers.get("content-encoding", ""))
+
+
+def _title(page: str) -> str:
+    start = TITLE_START.search(page)
+    after = page.find(">", start.end()) + 1 if start else 0
+    end = TITLE_END.search(page, after) if after else None
+    return html.unescape(page[after : end.start()]) if end else ""
 
 
-def page_text(page: str) -> str:
-    """Visible text of an HTML page, one line per block."""
-    text = TAG.sub("", LINE_TAG.sub("\n", HIDDEN.sub(" ", page)))
-    return BLANK_LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
+def read_page(page: str) -> tuple[str, list[str]]:
+    """Visible text of an HTML page, one line per block, and the addresses it links to.
+
+    Tags are walked through once, and an end that is missing is looked for once,
+    so the time grows with the page however broken it is.
+    """
+    parts, links, missing = [], {}, set()
+    at, closing = 0, -1
+    while (start := page.find("<", at)) >= 0:
+        if not (page[start + 1 : start + 2].isalpha() or page[start + 1 : start + 2] in ("/", "!", "?")):
+            parts.append(page[at : start + 1])
+            at = start + 1
+            continue
+        if closing < start:
+            closing = page.find(">", start)
+            if closing < 0:
+                break
+        parts.append(page[at:start])
+        at = closing + 1
+        if page.startswith("<!--", start):
+            end = -1 if "--" in missing else page.find("-->", start + 4)
+            if end < 0:
+                missing.add("--")
+            else:
+                parts.append(" ")
+                at = end + 3
+            continue
+        opens = page[start + 1] != "/"
+        found = TAG_NAME.match(page, start + (1 if opens else 2))
+        name = found[0].lower() if found else ""
+        if opens and name in HIDDEN and name not in missing:
+            if end := HIDDEN[name].search(page, at):
+                parts.append(" ")
+                at = end.end()
+                continue
+            missing.add(name)
+        if opens and name == "a" and (link := HREF.search(page, start, closing + 1)):
+            links[html.unescape(link[1])] = None
+        if name in LINE_TAGS:
+            parts.append("\n")
+    parts.append(page[at:])
+    text = html.unescape("".join(parts))
+    return BLANK_LINES.sub("\n", SPACES.sub(" ", text)).strip(), list(links)
 
 
 def _derived_id(source: str, kind: str) -> str:
@@ -137,18 +199,18 @@ def derive(record: bytes | None) -> list[dict]:
     source_id = source["warc-record-id"]
     kept = [(n, v) for n, v in fields if n.lower() in ("warc-target-uri", "warc-date", "warc-ip-address")]
     ids = {kind: _derived_id(source_id, kind) for kind in ("metadata", "conversion")}
-    title = TITLE.search(page)
+    text, links = read_page(page)
     described = [
         ("http-status", head.split(b"\r\n")[0].decode("latin-1")),
         *((f"http-header-{name.lower()}", value) for name, value in http),
         ("source-block-digest", source.get("warc-block-digest") or digest(block)),
         ("source-payload-digest", source.get("warc-payload-digest") or digest(body)),
-        ("title", html.unescape(title[1]) if title else ""),
-        *(("outlink", html.unescape(link)) for link in dict.fromkeys(LINK.findall(page))),
+        ("title", _title(page)),
+        *(("outlink", link) for link in links),
     ]
     blocks = {
         "metadata": "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in described).encode(),
-        "conversion": page_text(page).encode("utf-8", "replace"),
+        "conversion": text.encode("utf-8", "replace"),
     }
     types = {"metadata": "application/warc-fields", "conversion": "text/plain; charset=utf-8"}
     other = {"metadata": "conversion", "conversion": "metadata"}

@@ -1,5 +1,8 @@
 import gzip
+import time
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from glyphgram.llm import warc_derivatives as warc
@@ -50,6 +53,34 @@ def test_all_members_of_a_gzip_body_are_read():
     assert warc.parse_record(conversion["record"])[1] == b"one\ntwo\nthree"
 
 
+def test_several_and_headerless_encodings():
+    plain = b"<p>text</p>"
+    raw = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    bodies = [
+        ("gzip, gzip", gzip.compress(gzip.compress(plain))), ("deflate", zlib.compress(plain)),
+        ("deflate", raw.compress(plain) + raw.flush()), ("deflate, gzip", gzip.compress(zlib.compress(plain))),
+    ]
+    for coding, body in bodies:
+        _, conversion = warc.derive(response(body, f"Content-Encoding: {coding}"))
+        assert warc.parse_record(conversion["record"])[1] == b"text"
+    for coding in ("br", "gzip, br", "zstd"):
+        (row,) = warc.derive(response(b"unknown", f"Content-Encoding: {coding}"))
+        assert "unsupported encoding" in row["problem"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<title ", "<!-- >", "<head>", "<script>", "< ", "<p", "<a href", "</", "<a href=x>"])
+def test_broken_pages_take_time_by_their_size(part):
+    start = time.process_time()
+    text, links = warc.read_page(part * (2_000_000 // len(part)))
+    warc._title(part * (2_000_000 // len(part)))
+    assert time.process_time() - start < 10
+    assert links == (["x"] if part.endswith("=x>") else [])
+
+
+def test_unclosed_parts_are_read_on():
+    assert warc.read_page("a<script>b<p>c<!-- d> e < f <a\nHREF='u&amp;v' x>g</A>") == ("ab\nc e < f g", ["u&v"])
+
+
 def test_odd_records_give_a_reason(spark):
     rows = [
         (1, None), (2, b""), (3, b"WARC/1.1\r\nContent-Length: 99\r\n\r\nshort"), (4, response(b"x", kind="request")),
