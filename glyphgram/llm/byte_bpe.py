@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from glyphgram.llm.storage import map_batches
 from glyphgram.llm.tokenizer_files import SPACED_WORDS
-from glyphgram.llm.word_cache import SpacedTextEncoder, WordIds
+from glyphgram.llm.word_cache import SpacedTextEncoder
 from glyphgram.plans.common import table
 
 _MASK = (1 << 64) - 1
@@ -91,13 +91,13 @@ class PerfectHash:
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one pre-token: merge the lowest-ranked neighbouring pair until none is left."""
-    size = len(word)
+    size, rank_of = len(word), ranks.get
     after = list(range(1, size + 1))  # where the piece that starts here ends; 0 once merged away
     before = list(range(-1, size - 1))
     heap = [
         (rank, start, start + 2)
         for start in range(size - 1)
-        if (rank := ranks.get(word[start : start + 2])) is not None
+        if (rank := rank_of(word[start : start + 2])) is not None
     ]
     heapq.heapify(heap)
     while heap:
@@ -109,10 +109,10 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         if end < size:
             before[end] = start
             longer = after[end]
-            if (rank := ranks.get(word[start:longer])) is not None:
+            if (rank := rank_of(word[start:longer])) is not None:
                 heapq.heappush(heap, (rank, start, longer))
         previous = before[start]
-        if previous >= 0 and (rank := ranks.get(word[previous:end])) is not None:
+        if previous >= 0 and (rank := rank_of(word[previous:end])) is not None:
             heapq.heappush(heap, (rank, previous, end))
     ids, start = [], 0
     while start < size:
@@ -121,20 +121,19 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def read_ranks(ranks_file: str) -> dict[bytes, int]:
+    """Tokens and their ranks from a file of base64 tokens."""
+    pairs = (line.split() for line in ranks_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class Vocabulary:
-    """Encoder and decoder for one file of base64 tokens and their ranks."""
+    """Encoder for the tokens of one rank file."""
 
     def __init__(self, ranks_file: str):
-        pairs = (line.split() for line in ranks_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = read_ranks(ranks_file)
         self.whole = PerfectHash(self.ranks)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pattern = regex.compile(SPACED_WORDS)
-        self.pretokens = WordIds(self.encode_pretoken)
-        self.encode = SpacedTextEncoder(self.encode_pieces)
-
-    def encode_pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pretokens.__getitem__, self.pattern.findall(text)))
+        self.encode = SpacedTextEncoder(regex.compile(SPACED_WORDS).findall, self.encode_pretoken)
 
     def encode_pretoken(self, piece: str) -> bytes:
         word = piece.encode()
@@ -142,9 +141,6 @@ class Vocabulary:
         ids = merge_bytes(word, self.ranks) if rank is None else [rank]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-
 
 @functools.lru_cache(maxsize=2)
 def vocabulary(ranks_file: str) -> Vocabulary:
@@ -152,6 +148,16 @@ def vocabulary(ranks_file: str) -> Vocabulary:
     return Vocabulary(ranks_file)
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(ranks_file: str) -> dict[int, bytes]:
+    """The bytes of each id: all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(ranks_file).items()}
+
+
+def decode(ids: bytes | None, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def _with_column(df: DataFrame, source: str, target: str, convert) -> DataFrame:
     kept = df.drop(target) if target != source else df
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
@@ -179,7 +185,7 @@ def encode_texts(df: DataFrame, ranks_file: str, text: str = "text") -> DataFram
 def decode_ids(df: DataFrame, ranks_file: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the bytes that ``ids`` stand for."""
     return _with_column(
-        df, ids, "decoded", lambda rows: [vocabulary(ranks_file).decode(value) for value in rows]
+        df, ids, "decoded", lambda rows: [decode(value, token_bytes(ranks_file)) for value in rows]
     )
 
 

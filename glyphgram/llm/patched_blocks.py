@@ -50,34 +50,34 @@ def encode_segment(ids: np.ndarray) -> bytes:
     lengths = _bit_lengths(values)
     widths = np.partition(lengths, int(COVERED * (BLOCK - 1)), axis=1)[:, int(COVERED * (BLOCK - 1))]
     outliers = lengths > widths[:, None]
-    packed: list[bytes] = [b""] * blocks
-    for width in np.unique(widths):
+    counts = outliers.sum(axis=1)
+    bodies = widths.astype(np.int64) * BLOCK // 8
+    starts = np.concatenate([[0], np.cumsum(HEADER + bodies + 5 * counts)])
+    data = np.zeros(starts[-1], np.uint8)
+    heads = (lowest.astype("<u4"), widths, counts.astype("<u2"))
+    data[starts[:-1, None] + np.arange(HEADER)] = np.concatenate(
+        [head.view(np.uint8).reshape(blocks, -1) for head in heads], axis=1
+    )
+    for width in np.unique(widths[widths > 0]):
         rows = np.flatnonzero(widths == width)
         # One row of bytes per value, lowest bit first, cut to the width.
         octets = values[rows].astype("<u4").view(np.uint8).reshape(len(rows), BLOCK, 4)
         bits = np.unpackbits(octets, axis=2, bitorder="little", count=int(width))
-        rows_packed = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
-        for row, data in zip(rows, rows_packed, strict=True):
-            packed[row] = data.tobytes()
-    parts, starts, at = [], [], 0
-    for row in range(blocks):
-        places = np.flatnonzero(outliers[row])
-        high = values[row, places] >> widths[row]
-        part = b"".join(
-            (
-                lowest[row].astype("<u4").tobytes(),
-                bytes([widths[row]]),
-                len(places).to_bytes(2, "little"),
-                packed[row],
-                places.astype(np.uint8).tobytes(),
-                high.astype("<u4").tobytes(),
-            )
-        )
-        starts.append(at)
-        at += len(part)
-        parts.append(part)
-    head = np.array([len(ids), blocks, *starts, at], dtype="<u4").tobytes()
-    return b"".join((MAGIC, head, *parts))
+        packed = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
+        data[starts[rows, None] + HEADER + np.arange(packed.shape[1])] = packed
+    rows, places = np.nonzero(outliers)
+    at, at_high = _exceptions(starts[:-1] + HEADER + bodies, counts)
+    data[at] = places
+    high = (values[rows, places] >> widths[rows]).astype("<u4")
+    data[at_high[:, None] + np.arange(4)] = high.view(np.uint8).reshape(-1, 4)
+    head = np.array([len(ids), blocks, *starts], dtype="<u4").tobytes()
+    return b"".join((MAGIC, head, data.tobytes()))
+
+
+def _exceptions(lists: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the place and the high part of every exception lie, given where the lists start."""
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(lists, counts) + number, np.repeat(lists + counts, counts) + 4 * number
 
 
 def decode_segment(data: bytes) -> np.ndarray:
@@ -85,7 +85,7 @@ def decode_segment(data: bytes) -> np.ndarray:
     if data[:4] != MAGIC:
         raise ValueError("not a patched-block segment")
     count, blocks = np.frombuffer(data, "<u4", 2, 4).tolist()
-    starts = np.frombuffer(data, "<u4", blocks + 1, 12)
+    starts = np.frombuffer(data, "<u4", blocks + 1, 12).astype(np.int64)
     raw = np.frombuffer(data, np.uint8)[12 + 4 * (blocks + 1) :]
     if not blocks:
         return np.zeros(0, np.uint32)
@@ -104,12 +104,11 @@ def decode_segment(data: bytes) -> np.ndarray:
         wide = np.zeros((len(rows), BLOCK, 4), dtype=np.uint8)
         wide[:, :, : octets.shape[2]] = octets
         values[rows] = wide.view("<u4")[:, :, 0]
-    for row in np.flatnonzero(outliers):
-        n = int(outliers[row])
-        at = int(starts[row]) + HEADER + int(widths[row]) * BLOCK // 8
-        places = raw[at : at + n]
-        high = raw[at + n : at + 5 * n].copy().view("<u4")
-        values[row, places] |= high << widths[row]
+    counts = outliers.astype(np.int64)
+    rows = np.repeat(np.arange(blocks), counts)
+    at, at_high = _exceptions(starts[:-1] + HEADER + widths.astype(np.int64) * BLOCK // 8, counts)
+    high = raw[at_high[:, None] + np.arange(4)].view("<u4")[:, 0]
+    values[rows, raw[at]] |= high << widths[rows]
     return (values + lowest[:, None]).reshape(-1)[:count]
 
 

@@ -16,7 +16,7 @@ from pathlib import Path
 import regex
 from tokenizers import Tokenizer
 
-from glyphgram.llm.word_cache import BareWordEncoder, SpacedTextEncoder, WordIds
+from glyphgram.llm.word_cache import FIRST_UNSURE, BareWordEncoder, SpacedTextEncoder
 
 #: How byte-level BPE vocabularies split texts: words keep one leading space.
 SPACED_WORDS = (
@@ -29,11 +29,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-#: From here on, letter tables of different Unicode versions may disagree, so the
-#: tokenizer splits such texts itself.
-FIRST_UNSURE = "\u0250"
-
-
 def byte_letters() -> dict[int, str]:
     """The letter that byte-level BPE vocabularies write for each byte.
 
@@ -44,39 +39,33 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(256 + k) for k, byte in enumerate(others)}
 
 
-def _encode_with(tokenizer_json: str, split_pattern: str) -> Callable[[str], bytes]:
-    """Encode a short text; each distinct pre-token goes through the BPE model once."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    model, normalizer = tokenizer.model, tokenizer.normalizer
-    # In texts of the letters handled here, the only step that changes a word is lower case.
-    lower = normalizer is not None and normalizer.normalize_str("A") == "a"
-    letters = byte_letters()
-    split = regex.compile(split_pattern).findall
+def _splitter(split_pattern: str) -> Callable[[str], list[str]]:
+    """Cut a text into pre-tokens; a text with unsure letters is left whole."""
+    find = regex.compile(split_pattern).findall
+
+    def split(text: str) -> list[str]:
+        if not text.isascii() and max(text) >= FIRST_UNSURE:
+            return [text]
+        return find(text)
 
-    def pack(ids: list[int]) -> bytes:
-        return array("I", ids).tobytes()
+    return split
 
-    def encode_pretoken(word: str) -> bytes:
-        if word.isascii() and word.isprintable():
-            spelled = word.replace(" ", letters[32])
-        else:
-            spelled = word.encode().decode("latin-1").translate(letters)
-        return pack([token.id for token in model.tokenize(spelled)])
 
-    pretokens = WordIds(encode_pretoken)
+def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """Encode a pre-token by the BPE model, or a text with unsure letters whole."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    model = tokenizer.model
+    letters = byte_letters()
 
     def encode(text: str) -> bytes:
-        if not text:
-            return b""
         if not text.isascii() and max(text) >= FIRST_UNSURE:
-            return pack(tokenizer.encode(text, add_special_tokens=False).ids)
-        if lower:
-            text = text.lower()
-        if text.isalpha() or (text[0] == " " and text[1:].isalpha()):
-            # One pre-token; the caller keeps the ids of the word.
-            return encode_pretoken(text if normalizer is None else text.strip())
-        return b"".join(map(pretokens.__getitem__, split(text)))
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if text.isascii() and text.isprintable():
+            spelled = text.replace(" ", letters[32])
+        else:
+            spelled = text.encode().decode("latin-1").translate(letters)
+        return array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
 
     return encode
 
@@ -84,11 +73,11 @@ def _encode_with(tokenizer_json: str, split_pattern: str) -> Callable[[str], byt
 @functools.lru_cache(maxsize=1)
 def spaced_encoder(tokenizer_json: str) -> SpacedTextEncoder:
     """For byte-level BPE whose words carry their leading space."""
-    return SpacedTextEncoder(_encode_with(tokenizer_json, SPACED_WORDS))
+    return SpacedTextEncoder(_splitter(SPACED_WORDS), _encoder(tokenizer_json))
 
 
 @functools.lru_cache(maxsize=1)
 def bare_encoder(tokenizer_json: str) -> BareWordEncoder:
-    """For BPE with word ends, which drops whitespace."""
+    """For BPE with word ends, which drops whitespace and upper case."""
     first_step = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
-    return BareWordEncoder(_encode_with(tokenizer_json, first_step["pattern"]["Regex"]))
+    return BareWordEncoder(_splitter(first_step["pattern"]["Regex"]), _encoder(tokenizer_json))
