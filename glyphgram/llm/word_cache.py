@@ -17,7 +17,7 @@ ADJACENT_SPACES = re.compile(r"[ \n]\s")
 
 MAX_WORDS = 650_000
 #: Words looked up since the cache last turned over; as many older ones are kept.
-RECENT_WORDS = 400_000
+RECENT_WORDS = 275_000
 #: From here on, letter tables and lower case may differ between Unicode versions
 #: and libraries, so the tokenizer handles such words itself.
 FIRST_UNSURE = "\u0250"
