@@ -98,3 +98,36 @@ def test_components_of_chains_and_stars(spark):
         for a, b in edges:
             root[a] = root[b] = min(root[a], root[b])
     assert got == {node: low for node, low in root.items() if node != low}
+
+
+def test_prefixes_are_shortened_by_what_was_found():
+    alike, at_threshold = np.zeros(jaccard_join.STEPS), np.zeros(jaccard_join.STEPS)
+    alike[-1] = at_threshold[0] = 1_000_000
+    assert jaccard_join.next_depth(alike, jaccard_join.DEPTH) == jaccard_join.DEPTH
+    depth = jaccard_join.next_depth(at_threshold, jaccard_join.DEPTH)
+    assert depth < jaccard_join.DEPTH
+    assert jaccard_join.chance_to_meet(0.8, depth) >= jaccard_join.TARGET_RECALL
+    assert jaccard_join.next_depth(at_threshold, depth) == depth
+
+
+def test_pairs_that_only_short_prefixes_join_are_counted_once(spark, monkeypatch):
+    # Most pairs are near the threshold, so that many meet only below short prefixes.
+    depths = []
+    choose = jaccard_join.next_depth
+
+    def noted(found, depth):
+        depths.append(choose(found, depth))
+        return depths[-1]
+
+    monkeypatch.setattr(jaccard_join, "next_depth", noted)
+    values = random.Random(6)
+    rows = []
+    for _ in range(300):
+        words = [values.choice(WORDS) for _ in range(100)]
+        changed = list(words)
+        for at in (20, 80):
+            changed[at] = "changed"
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(changed))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(jaccard_join.near_duplicates(df)) == plain_result(rows)
+    assert min(depths) < jaccard_join.DEPTH
