@@ -6,8 +6,10 @@ in the same text or another one.  Texts are judged as they came in, as UTF-8.
 Suffix sorting finds equal passages, but only suffixes that might match need
 to meet.  So each 200-byte window is filed under its anchor: the 128-byte
 string in it with the lowest hash.  Equal windows have equal anchors at equal
-offsets.  Windows in a row with one anchor form a segment, and three cases
-are left:
+offsets.  Windows in a row with one anchor form a segment.  Segments that repeat
+within their text are settled there: their bytes go, and one of them stands for
+all towards other texts, so that long runs of dashes or blank lines come to a
+few rows.  Three cases are left:
 
 * nobody else has the anchor: the segment's windows are unique;
 * the whole segment occurs elsewhere: all its windows do, too;
@@ -24,9 +26,11 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from glyphgram.llm.storage import map_batches, partitions, small_batches, stored
 from glyphgram.llm.suffix_sort import suffix_array
@@ -97,32 +101,57 @@ def segments(data: bytes) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
+def distinct_segments(data: bytes) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
+    """The first segment of each content, and where the ranges of all repeated ones begin and end."""
+    columns = segments(data)
+    _, digests, starts, counts, _ = columns
+    _, firsts, content, copies = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
+    repeated = copies[content] > 1
+    begins, ends = starts[repeated], (starts + counts - 1 + PASSAGE)[repeated]
+    apart = begins[1:] > ends[:-1]
+    first, last = np.append(True, apart)[: len(begins)], np.append(apart, True)[: len(begins)]
+    return tuple(column[firsts] for column in columns), begins[first], ends[last]
+
+
 def _text_key():
     return F.xxhash64("text")
 
 
 def _all_segments(documents: DataFrame) -> DataFrame:
-    """One row per segment; ``place`` packs its start, number of windows and anchor offset."""
+    """One row per segment; ``place`` packs its start, number of windows and anchor offset.
+
+    Rows with an ``end`` are ranges that repeat within their text instead.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, columns = [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            anchors, digests, starts, counts, offsets = segments((text or "").encode())
-            rows.append(np.full(len(starts), row))
-            columns.append((anchors, digests, starts << 16 | counts << 8 | offsets))
-        anchors, digests, places = (np.concatenate(c) for c in zip(*columns, strict=True))
+            (anchors, digests, starts, counts, offsets), begins, ends = distinct_segments((text or "").encode())
+            rows.append(np.full(len(starts) + len(begins), row))
+            # Ranges are never compared; numbers of their own spread them over the tasks.
+            own = _mixed(begins.astype(np.uint64) + np.uint64(row))
+            columns.append(
+                (
+                    np.concatenate([anchors, own]),
+                    np.concatenate([digests, own]),
+                    np.concatenate([starts << 16 | counts << 8 | offsets, begins << 16]),
+                    np.concatenate([np.zeros(len(starts), dtype=np.int64), ends]),
+                )
+            )
+        anchors, digests, places, ends = (np.concatenate(c) for c in zip(*columns, strict=True))
         taken = pa.array(np.concatenate(rows))
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").take(taken),
                 batch.column("text_key").take(taken),
                 *(pa.array(c.view(np.int64)) for c in (anchors, digests, places)),
+                pa.array(ends, mask=ends == 0),
             ],
-            names=["doc_id", "text_key", "anchor", "digest", "place"],
+            names=["doc_id", "text_key", "anchor", "digest", "place", "end"],
         )
 
     return map_batches(
-        documents, run, "doc_id long, text_key long, anchor long, digest long, place long"
+        documents, run, "doc_id long, text_key long, anchor long, digest long, place long, end long"
     )
 
 
@@ -194,18 +223,17 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         .withColumn("copies", F.count("*").over(by_segment))
         .withColumn("number", F.row_number().over(by_segment.orderBy("text_key", "place", "doc_id")))
         .withColumn("rivals", F.count("*").over(by_anchor))
-        .filter("rivals > 1"),
+        .filter("rivals > 1 or end is not null"),
         "shared_segments",
     )
     begin = F.shiftright("place", 16)
-    whole = shared.filter("copies > 1").select(
-        "text_key",
-        begin.alias("begin"),
-        (begin + F.shiftright("place", 8).bitwiseAND(F.lit(255)) - 1 + PASSAGE).alias("end"),
+    last = begin + F.shiftright("place", 8).bitwiseAND(F.lit(255)) - 1
+    whole = shared.filter("copies > 1 or end is not null").select(
+        "text_key", begin.alias("begin"), F.coalesce("end", last + PASSAGE).alias("end")
     )
     # One segment for each content takes part in the suffix sort.
     partial = (
-        shared.filter("rivals > copies and number = 1")
+        shared.filter("rivals > copies and number = 1 and end is null")
         .groupBy("doc_id", "text_key")
         .agg(F.collect_list(F.struct("anchor", "place", "copies")).alias("wanted"))
     )
@@ -303,6 +331,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Remaining bytes as text, without what is left of characters that a cut has split."""
+    return kept.map(lambda data: data.decode(errors="ignore"), na_action="ignore")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without repeated passages, as a digest."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
