@@ -36,10 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A cut can split a character; what is left of it goes, too."""
-    left = F.make_valid_utf8(F.col("kept").cast("string"))
     texts = repeated_text.remove_repeats(docs).withColumn(
-        "text",
-        F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(left, F.lit("�"), F.lit(""))),
+        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_text.whole_characters("kept"))
     )
     if "n_chars" in docs.columns:
         texts = texts.withColumn("n_chars", F.length("text").cast("long"))
