@@ -16,7 +16,7 @@ tenth of the corpus spreads over as many tasks as it has blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphgram.functions.cleaning import (
@@ -44,15 +44,15 @@ def with_block(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Data
     return lines.withColumn("blk", F.floor(F.col("line_no") / F.lit(block_lines)).cast("long"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over as many partitions as the session's
-    ``spark.glyphgram.inputPartitions`` names; unset, they stay as scanned.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal raw text by ``keys`` over the cluster before it is cleaned.
 
-    Set it for inputs that Spark cannot split, such as one large file with a
-    single row group.
+    Cleaning and cutting cost far more than moving the raw text, and a file with
+    few row groups would leave them to as many tasks.  The number of partitions
+    follows the measured size unless ``spark.glyphgram.inputPartitions`` names it.
     """
     count = input_partitions(df.sparkSession)
-    return df if count is None else df.repartition(count)
+    return df.repartition(*keys) if count is None else df.repartition(count, *keys)
 
 
 def join_per_file(
@@ -100,7 +100,7 @@ def cleaned_lines(
     enable_gbk(corpus_lines.sparkSession)
     clean = cleaner_for(profile)
     return (
-        with_block(spread(corpus_lines.select("file_path", "line_no", "raw")), block_lines)
+        with_block(spread(corpus_lines.select("file_path", "line_no", "raw"), "file_path", "line_no"), block_lines)
         # The same filters the block joins infer, so every branch of the
         # plan is identical up to the shuffle and Spark reuses its output.
         .where(
@@ -234,7 +234,7 @@ def document_pieces(
     # Filter on the input: a filter on the cleaned column would be pushed
     # below the projection and run the whole regex chain twice.
     return (
-        spread(documents.where(F.col("text").isNotNull()))
+        spread(documents.where(F.col("text").isNotNull()).select(*keep, "text"), *keep)
         .select(
             *keep,
             clean_document(F.col("text"), profile).alias("piece"),
@@ -252,24 +252,15 @@ def ngram_stream(pieces: DataFrame, start: int, end: int, *keep: str) -> DataFra
     """
     text = F.concat(F.col("piece"), F.col("head"))
     slices = F.slice(longest_slices(text, end), F.lit(1), F.length("piece"))
+    runs = pieces.select(*keep, F.explode(slices).alias("ngram"))
     if start == end:
-        grams = F.filter(slices, lambda x: F.length(x) == end)
-    else:
-        grams = F.flatten(
-            F.transform(
-                slices,
-                lambda x: F.filter(
-                    F.array(
-                        *[
-                            F.when(F.length(x) >= n, F.substring(x, 1, n))
-                            for n in range(start, end + 1)
-                        ]
-                    ),
-                    lambda g: g.isNotNull(),
-                ),
-            )
-        )
-    return pieces.select(*keep, F.explode(grams).alias("ngram"))
+        return runs.where(F.length("ngram") == end)
+    return runs.select(*keep, F.explode(_prefixes("ngram", start, end)).alias("ngram")).where("ngram is not null")
+
+
+def _prefixes(run: str, start: int, end: int) -> Column:
+    """Array of the prefixes of orders start..end, null where the run is shorter."""
+    return F.array(*[F.when(F.length(run) >= n, F.substring(run, 1, n)) for n in range(start, end + 1)])
 
 
 def count_ngrams(pieces: DataFrame, start: int = 1, end: int = 3, *by: str) -> DataFrame:
@@ -287,14 +278,8 @@ def count_ngrams(pieces: DataFrame, start: int = 1, end: int = 3, *by: str) -> D
         .groupBy(*by, "slice")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    prefixes = F.array(
-        *[
-            F.when(F.length("slice") >= n, F.substring("slice", 1, n))
-            for n in range(start, end + 1)
-        ]
-    )
     return (
-        per_slice.select(*by, "cnt", F.explode(prefixes).alias("ngram"))
+        per_slice.select(*by, "cnt", F.explode(_prefixes("slice", start, end)).alias("ngram"))
         .where(F.col("ngram").isNotNull())
         .groupBy(*by, "ngram")
         .agg(F.sum("cnt").cast("long").alias("cnt"))

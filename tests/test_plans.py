@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from glyphgram.operators.ngrams import corpus_pieces, count_ngrams
+from glyphgram.operators.ngrams import corpus_pieces, count_ngrams, document_pieces
 from glyphgram.plans import corpus_jobs, reports, shard_jobs
 
 
@@ -45,3 +45,12 @@ def test_corpus_is_scanned_once_and_pruned(spark, data_root):
     final = plan[plan.index("== Final Plan =="):plan.index("== Initial Plan ==")]
     assert final.count("FileScan parquet") == 1
     assert "ReadSchema: struct<file_path:string,line_no:bigint,raw:binary>" in final
+
+
+def test_raw_text_is_dealt_out_before_it_is_cleaned(spark, data_root):
+    """A file with one row group must not leave all cleaning to one task."""
+    d = data_root / "sf0.001"
+    documents = _plan(document_pieces(spark.read.parquet(f"{d}/documents.parquet")))
+    assert re.search(r"Exchange hashpartitioning\(doc_id#\d+L?, \d+\), REPARTITION_BY_COL", documents)
+    lines = _plan(corpus_pieces(spark.read.parquet(f"{d}/corpus_lines.parquet"), 3))
+    assert re.search(r"Exchange hashpartitioning\(file_path#\d+, line_no#\d+L?, \d+\), REPARTITION_BY_COL", lines)
