@@ -117,10 +117,11 @@ def char_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = corpus_io.decoded_lines(spark, lines_of(spark, tables_dir)).where(
         F.col("text").isNotNull()
     )
-    chars = text.select(
-        "line_id", F.explode(F.split(F.col("text"), "", -1)).alias("ch")
-    ).where(F.length("ch") == 1)
-    per_line = chars.groupBy("ch", "line_id").agg(F.count(F.lit(1)).alias("k"))
+    chars = F.split(F.col("text"), "", -1)
+    # Lines are distinct, so both numbers add up within each task, to one row per character.
+    found = text.select(F.explode(chars).alias("ch"), F.lit(1).alias("k"), F.lit(0).alias("line")).unionByName(
+        text.select(F.explode(F.array_distinct(chars)).alias("ch"), F.lit(0).alias("k"), F.lit(1).alias("line"))
+    )
     code_point = F.ascii("ch")
     kind = (
         F.when(F.col("ch").rlike("^[\\x{4e00}-\\x{9fff}]$"), F.lit("hanzi"))
@@ -131,8 +132,9 @@ def char_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("symbol"))
     )
     return (
-        per_line.groupBy("ch")
-        .agg(F.sum("k").cast("long").alias("cnt"), F.count(F.lit(1)).alias("n_lines"))
+        found.where(F.length("ch") == 1)
+        .groupBy("ch")
+        .agg(F.sum("k").cast("long").alias("cnt"), F.sum("line").cast("long").alias("n_lines"))
         .select("ch", code_point.alias("code_point"), "cnt", "n_lines", kind.alias("kind"))
     )
 

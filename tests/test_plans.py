@@ -54,3 +54,9 @@ def test_raw_text_is_dealt_out_before_it_is_cleaned(spark, data_root):
     assert re.search(r"Exchange hashpartitioning\(doc_id#\d+L?, \d+\), REPARTITION_BY_COL", documents)
     lines = _plan(corpus_pieces(spark.read.parquet(f"{d}/corpus_lines.parquet"), 3))
     assert re.search(r"Exchange hashpartitioning\(file_path#\d+, line_no#\d+L?, \d+\), REPARTITION_BY_COL", lines)
+
+
+def test_characters_are_summed_before_they_are_shuffled(spark, data_root):
+    plan = _plan(reports.char_inventory(spark, str(data_root / "sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\(ch#\d+, \d+\)", plan)
+    assert not re.search(r"Exchange hashpartitioning\(ch#\d+, line_id", plan)
