@@ -5,6 +5,7 @@ import re
 import pytest
 
 from glyphgram.operators.ngrams import corpus_pieces, count_ngrams, document_pieces
+from glyphgram.operators.segmentation import segment_lines
 from glyphgram.plans import corpus_jobs, reports, shard_jobs
 
 
@@ -60,3 +61,11 @@ def test_characters_are_summed_before_they_are_shuffled(spark, data_root):
     plan = _plan(reports.char_inventory(spark, str(data_root / "sf0.001")))
     assert re.search(r"Exchange hashpartitioning\(ch#\d+, \d+\)", plan)
     assert not re.search(r"Exchange hashpartitioning\(ch#\d+, line_id", plan)
+
+
+def test_words_found_in_a_line_stay_in_its_task(spark):
+    lines = spark.sql("select id as line_id, '天地' as text from range(10)")
+    entries = spark.sql("select * from values ('天', 2L), ('地', 2L), ('天地', 3L) as t(word, cost)")
+    segmented = segment_lines(lines, entries)
+    assert "ENSURE_REQUIREMENTS" not in _plan(segmented)
+    assert {tuple(row["tokens"]) for row in segmented.collect()} == {("天地",)}
