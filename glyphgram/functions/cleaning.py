@@ -25,7 +25,8 @@ NUMBER_PATTERN = "[0-9]+[.,]?[0-9]*"
 # Clause punctuation the three-class profile keeps apart: ASCII, then full-width.
 CLAUSE_PUNCTUATION = ",.?!;:，。！？；："
 
-_KEPT = "\\x{4e00}-\\x{9fff}" + NUMBER_MARK + "a-zA-Z "
+# First and last character of each range that stays as it is.
+_KEPT = ("\u4e00\u9fff", NUMBER_MARK * 2, "az", "AZ", "  ")
 
 TWO_CLASS = "two_class"
 THREE_CLASS = "three_class"
@@ -42,8 +43,19 @@ def _collapse_runs(text: Column, mark: str) -> Column:
     return F.regexp_replace(text, f"{mark}(?: ?{mark})*+", mark)
 
 
-def _breaks(keep_line_breaks: bool) -> str:
-    return "\\r\\n" if keep_line_breaks else ""
+def _all_but(kept: str, keep_line_breaks: bool) -> str:
+    """Character class of everything outside the alphabet, ``kept`` and line breaks.
+
+    It lists what it matches: a negated class takes several times as long, and no
+    other step of the cleaning costs as much.
+    """
+    singles = kept + ("\r\n" if keep_line_breaks else "")
+    ranges, free = [], 0
+    for first, last in sorted((ord(r[0]), ord(r[1])) for r in (*_KEPT, *(c * 2 for c in singles))):
+        if free < first:
+            ranges.append(f"\\x{{{free:x}}}-\\x{{{first - 1:x}}}")
+        free = last + 1
+    return f"[{''.join(ranges)}\\x{{{free:x}}}-\\x{{10ffff}}]"
 
 
 def clean_two_class(text: Column, keep_line_breaks: bool = False) -> Column:
@@ -54,7 +66,7 @@ def clean_two_class(text: Column, keep_line_breaks: bool = False) -> Column:
     """
     t = F.regexp_replace(text, TAG_PATTERN, "")
     t = F.regexp_replace(t, NUMBER_PATTERN, NUMBER_MARK)
-    t = F.regexp_replace(t, f"[^{_KEPT}{_breaks(keep_line_breaks)}]", SYMBOL_MARK)
+    t = F.regexp_replace(t, _all_but("", keep_line_breaks), SYMBOL_MARK)
     t = _collapse_runs(t, SYMBOL_MARK)
     return _collapse_runs(t, NUMBER_MARK)
 
@@ -64,9 +76,7 @@ def clean_three_class(text: Column, keep_line_breaks: bool = False) -> Column:
     every other symbol ●; runs collapse in the order ▲, ■, ●."""
     t = F.regexp_replace(text, TAG_PATTERN, "")
     t = F.regexp_replace(t, NUMBER_PATTERN, NUMBER_MARK)
-    t = F.regexp_replace(
-        t, f"[^{_KEPT}{CLAUSE_PUNCTUATION}{_breaks(keep_line_breaks)}]", OTHER_MARK
-    )
+    t = F.regexp_replace(t, _all_but(CLAUSE_PUNCTUATION, keep_line_breaks), OTHER_MARK)
     t = F.regexp_replace(t, f"[{CLAUSE_PUNCTUATION}]", SYMBOL_MARK)
     t = _collapse_runs(t, SYMBOL_MARK)
     t = _collapse_runs(t, NUMBER_MARK)

@@ -2,11 +2,18 @@
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from glyphgram.functions.cleaning import clean_document, clean_three_class, clean_two_class
+from glyphgram.functions.cleaning import (
+    CLAUSE_PUNCTUATION,
+    _all_but,
+    clean_document,
+    clean_three_class,
+    clean_two_class,
+)
 from glyphgram.operators.backoff import (
     assemble_model,
     attach_suffix_probs,
@@ -49,6 +56,17 @@ def test_cleaning_profiles(spark):
             assert (r["two"], r["three"]) == expected[r["t"]]
 
 
+@pytest.mark.parametrize("kept", ["", CLAUSE_PUNCTUATION])
+@pytest.mark.parametrize("breaks", [False, True])
+def test_symbols_are_listed_and_complete(kept, breaks):
+    """The class names what it matches, which is much faster than a negated one."""
+    listed = _all_but(kept, breaks)
+    assert "^" not in listed
+    listed = re.compile(re.sub(r"\\x\{(\w+)\}", lambda m: f"\\U{int(m[1], 16):08x}", listed))
+    negated = re.compile("[^一-鿿■a-zA-Z " + kept + ("\r\n" if breaks else "") + "]")
+    assert all(bool(listed.match(chr(c))) == bool(negated.match(chr(c))) for c in range(0x110000))
+
+
 def test_document_cleaning_merges_markers_at_line_breaks(spark):
     df = spark.createDataFrame([("a. \n.b",), ("ab1\n\n2\n3c",)], "t string")
     got = [r[0] for r in df.select(clean_document(F.col("t"))).collect()]
