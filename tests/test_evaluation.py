@@ -7,7 +7,7 @@ import pytest
 from brute_force import ngram_counts, stitched
 from pyspark.sql import functions as F
 
-from glyphgram.operators.ngrams import document_pieces
+from glyphgram.operators.ngrams import count_ngrams, document_pieces
 from glyphgram.plans import evaluation, reports, shard_jobs
 
 
@@ -78,3 +78,15 @@ def test_ngrams_of_each_document(spark, tables):
         for n in (1, 2, 3):
             expected.update((doc_id, n, text[i : i + n]) for i in range(len(text) - n + 1))
     assert out == expected
+
+
+def test_each_order_is_counted_once(spark, tables, monkeypatch):
+    counted = []
+
+    def count(pieces, start, end):
+        counted.append((start, end))
+        return count_ngrams(pieces, start, end)
+
+    monkeypatch.setattr(evaluation, "count_ngrams", count)
+    orders = [row["order"] for row in evaluation.order_selection_by_perplexity(spark, tables).collect()]
+    assert counted == [(order, order) for order in orders]
