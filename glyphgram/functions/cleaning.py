@@ -37,10 +37,16 @@ PROFILE_MARKERS = {
 }
 
 
-def _collapse_runs(text: Column, mark: str) -> Column:
+def _mask_runs(text: Column, symbols: str, mark: str) -> Column:
+    """Replace each run of ``symbols``, a character class, by one marker."""
     # Runs may be separated by single spaces.  The possessive quantifier keeps
-    # a run of hundreds of thousands of markers from overflowing the stack.
-    return F.regexp_replace(text, f"{mark}(?: ?{mark})*+", mark)
+    # a run of hundreds of thousands of symbols from overflowing the stack.
+    return F.regexp_replace(text, f"{symbols}(?: ?{symbols})*+", mark)
+
+
+def _collapse_runs(text: Column, mark: str) -> Column:
+    # A marker that stands alone is no match, so most texts are not rebuilt.
+    return F.regexp_replace(text, f"{mark}(?: ?{mark})++", mark)
 
 
 def _all_but(kept: str, keep_line_breaks: bool) -> str:
@@ -66,21 +72,18 @@ def clean_two_class(text: Column, keep_line_breaks: bool = False) -> Column:
     """
     t = F.regexp_replace(text, TAG_PATTERN, "")
     t = F.regexp_replace(t, NUMBER_PATTERN, NUMBER_MARK)
-    t = F.regexp_replace(t, _all_but("", keep_line_breaks), SYMBOL_MARK)
-    t = _collapse_runs(t, SYMBOL_MARK)
+    t = _mask_runs(t, _all_but("", keep_line_breaks), SYMBOL_MARK)
     return _collapse_runs(t, NUMBER_MARK)
 
 
 def clean_three_class(text: Column, keep_line_breaks: bool = False) -> Column:
     """Like :func:`clean_two_class`, but clause punctuation becomes ▲ and
-    every other symbol ●; runs collapse in the order ▲, ■, ●."""
+    every other symbol ●; runs of each collapse."""
     t = F.regexp_replace(text, TAG_PATTERN, "")
     t = F.regexp_replace(t, NUMBER_PATTERN, NUMBER_MARK)
-    t = F.regexp_replace(t, _all_but(CLAUSE_PUNCTUATION, keep_line_breaks), OTHER_MARK)
-    t = F.regexp_replace(t, f"[{CLAUSE_PUNCTUATION}]", SYMBOL_MARK)
-    t = _collapse_runs(t, SYMBOL_MARK)
-    t = _collapse_runs(t, NUMBER_MARK)
-    return _collapse_runs(t, OTHER_MARK)
+    t = _mask_runs(t, _all_but(CLAUSE_PUNCTUATION, keep_line_breaks), OTHER_MARK)
+    t = _mask_runs(t, f"[{CLAUSE_PUNCTUATION}]", SYMBOL_MARK)
+    return _collapse_runs(t, NUMBER_MARK)
 
 
 Cleaner = Callable[[Column], Column]

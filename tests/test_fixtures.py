@@ -56,6 +56,13 @@ def test_cleaning_profiles(spark):
             assert (r["two"], r["three"]) == expected[r["t"]]
 
 
+def test_symbols_are_masked_and_collapsed_in_one_pass(spark):
+    df = spark.range(1).select(F.col("id").cast("string").alias("t"))
+    for clean, passes in ((clean_two_class, 4), (clean_three_class, 5)):
+        (name,) = df.select(clean(F.col("t"))).columns
+        assert name.count("regexp_replace(") == passes
+
+
 @pytest.mark.parametrize("kept", ["", CLAUSE_PUNCTUATION])
 @pytest.mark.parametrize("breaks", [False, True])
 def test_symbols_are_listed_and_complete(kept, breaks):
