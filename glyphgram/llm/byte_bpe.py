@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphgram.llm.storage import map_batches
+from glyphgram.llm.storage import kept_for_operator, map_batches
 from glyphgram.llm.tokenizer_files import SPACED_WORDS
 from glyphgram.llm.word_cache import SpacedTextEncoder
 from glyphgram.plans.common import table
@@ -142,12 +142,14 @@ class Vocabulary:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@kept_for_operator
 @functools.lru_cache(maxsize=2)
 def vocabulary(ranks_file: str) -> Vocabulary:
     """The vocabulary of a rank file's contents, built once per Python worker."""
     return Vocabulary(ranks_file)
 
 
+@kept_for_operator
 @functools.lru_cache(maxsize=2)
 def token_bytes(ranks_file: str) -> dict[int, bytes]:
     """The bytes of each id: all that decoding needs."""

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphgram.llm.components import connected_components
-from glyphgram.llm.storage import map_batches, small_batches, stored
+from glyphgram.llm.storage import kept_for_operator, map_batches, small_batches, stored
 from glyphgram.llm.word_cache import MAX_WORD_CHARS, MAX_WORDS
 from glyphgram.plans.common import table
 
@@ -64,7 +64,7 @@ class _WordHashes(dict):
         return digest
 
 
-_word_hashes = _WordHashes()
+_word_hashes = kept_for_operator(_WordHashes())
 
 
 def shingles(text: str | None) -> np.ndarray:

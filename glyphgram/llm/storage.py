@@ -11,6 +11,29 @@ from glyphgram.plans.common import output_dir
 
 BYTES_PER_BATCH = 8 << 20
 
+#: How to drop what operators keep in this Python worker, and the module it works for.
+_releases: list[Callable[[], None]] = []
+_working_for: list[str] = []
+
+
+def kept_for_operator(cache):
+    """Mark a large cache, a cached function or a dictionary, as one operator's own.
+
+    Spark reuses Python workers for as long as the session lasts.  What one operator
+    keeps there would take memory from all later ones, so it is dropped when the
+    worker turns to another operator's module.
+    """
+    _releases.append(cache.clear if isinstance(cache, dict) else cache.cache_clear)
+    return cache
+
+
+def work_for(module: str) -> None:
+    """Drop what other operators kept in this worker."""
+    if _working_for != [module]:
+        for release in _releases:
+            release()
+        _working_for[:] = [module]
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the cluster's shared folder and read it back.
@@ -37,8 +60,10 @@ def map_batches(
 ) -> DataFrame:
     """Apply a batch-to-batch function to every Arrow batch of ``df``."""
     small_batches(df.sparkSession)
+    module = function.__module__
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work_for(module)
         for batch in batches:
             out = function(batch)
             if out is not None:

@@ -1,4 +1,4 @@
-"""Encoders built from tokenizer files, made once per Python worker.
+"""Encoders built from tokenizer files, made once per Python worker and operator.
 
 The driver reads the file and ships its contents with the job, so executors
 need no access to the folder it lies in.
@@ -16,6 +16,7 @@ from pathlib import Path
 import regex
 from tokenizers import Tokenizer
 
+from glyphgram.llm.storage import kept_for_operator
 from glyphgram.llm.word_cache import FIRST_UNSURE, BareWordEncoder, SpacedTextEncoder
 
 #: How byte-level BPE vocabularies split texts: words keep one leading space.
@@ -70,12 +71,14 @@ def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     return encode
 
 
+@kept_for_operator
 @functools.lru_cache(maxsize=1)
 def spaced_encoder(tokenizer_json: str) -> SpacedTextEncoder:
     """For byte-level BPE whose words carry their leading space."""
     return SpacedTextEncoder(_splitter(SPACED_WORDS), _encoder(tokenizer_json))
 
 
+@kept_for_operator
 @functools.lru_cache(maxsize=1)
 def bare_encoder(tokenizer_json: str) -> BareWordEncoder:
     """For BPE with word ends, which drops whitespace and upper case."""
