@@ -1,10 +1,12 @@
 """Physical plans stay JVM-side, partitioned and free of cartesian products."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from glyphgram.operators.ngrams import corpus_pieces, count_ngrams, document_pieces
+from glyphgram.operators.scoring import scoring_events
 from glyphgram.operators.segmentation import segment_lines
 from glyphgram.plans import corpus_jobs, reports, shard_jobs
 
@@ -57,6 +59,24 @@ def test_raw_text_is_dealt_out_before_it_is_cleaned(spark, data_root):
     assert re.search(r"Exchange hashpartitioning\(file_path#\d+, line_no#\d+L?, \d+\), REPARTITION_BY_COL", lines)
 
 
+def test_scored_texts_are_cleaned_once_and_summed_in_place(spark, data_root):
+    documents = spark.read.parquet(f"{data_root / 'sf0.001'}/documents.parquet")
+    events = scoring_events(document_pieces(documents), 3, "doc_id")
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_every_position_of_a_text_is_scored(spark, order):
+    texts = ["", "天", "天地", "天地人", "天地人天地人"]
+    rows = [(i, t[:2], True, t[2 : order + 1]) for i, t in enumerate(texts)]
+    rows += [(i, t[2:], False, "") for i, t in enumerate(texts) if t[2:]]
+    pieces = spark.createDataFrame(rows, "id int, piece string, file_start boolean, head string")
+    found = {(r["id"], r["gram"]): r["occ"] for r in scoring_events(pieces, order, "id").collect()}
+    ending = Counter((i, t[max(end - order, 0) : end]) for i, t in enumerate(texts) for end in range(1, len(t) + 1))
+    assert found == ending
+
+
 def test_characters_are_summed_before_they_are_shuffled(spark, data_root):
     plan = _plan(reports.char_inventory(spark, str(data_root / "sf0.001")))
     assert re.search(r"Exchange hashpartitioning\(ch#\d+, \d+\)", plan)
